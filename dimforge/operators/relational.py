@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimforge.functions.text import as_column
+from dimforge.session import ensure_checkpoint_dir
 
 # Columns hold 64-bit positions: the top bits of monotonically_increasing_id are
 # the partition index, the low 33 bits the row's place inside the partition.
@@ -206,6 +207,7 @@ def sequence_id(df: DataFrame, order, name: str, start: int = 1,
     the remaining columns, nulls first, decide among them, so the numbering is
     repeatable.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     order = _names(order)
     if break_ties:
         order = order + [c for c in df.columns if c not in order]

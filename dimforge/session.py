@@ -42,21 +42,36 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    directory = shared_root(spark, required=False)
-    if directory:
-        spark.sparkContext.setCheckpointDir(directory.rstrip("/") + "/checkpoints")
+    if shared_root(spark, required=False):
+        ensure_checkpoint_dir(spark)
     return spark
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point ``DataFrame.checkpoint`` at the shared folder, if it is not set yet."""
+    sc = spark.sparkContext
+    current = sc._jsc.sc().getCheckpointDir()
+    if current.isDefined():
+        return current.get()
+    directory = shared_root(spark).rstrip("/") + "/checkpoints"
+    sc.setCheckpointDir(directory)
+    return directory
+
+
 def shared_root(spark: SparkSession, required: bool = True) -> str | None:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Intermediate tables, checkpoints and job outputs without an explicit
-    location go below it, never to a machine-local temporary folder.
+    location go below it, never to a machine-local temporary folder.  When the
+    setting is absent, a checkpoint folder set on the context is used instead.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not value:
+        current = spark.sparkContext._jsc.sc().getCheckpointDir()
+        if current.isDefined():
+            value = current.get()
     if not value and required:
         raise RuntimeError("spark.checkpoint.dir is not set; it must name a folder shared by the cluster")
     return value
