@@ -120,6 +120,17 @@ def star_constraint_check(spark: SparkSession, data_dir: str, output: str | None
     )
 
 
+def stage_song_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every song file at any depth below ``root``, read with the declared schema and staged.
+
+    Text that is empty or white space becomes null; each row keeps the path it
+    came from (the file's own ``source_file`` field when present).
+    """
+    songs_df = files.scan_json_schema(spark, root, SONG_FILE_SCHEMA)
+    songs_df = songs_df.withColumn("source_file", F.coalesce("source_file", F.col("_metadata.file_path")))
+    return music.stage_songs(songs_df)
+
+
 def music_lake_build(spark: SparkSession, song_files: str, log_files: str, output: str) -> DataFrame:
     """Read song and log JSON files and write the star as partitioned Parquet folders.
 

@@ -116,7 +116,8 @@ def immigration_personal_dim(arrivals: DataFrame) -> DataFrame:
 
 
 def _literal(spark: SparkSession, rows: list[tuple], ddl: str) -> DataFrame:
-    return spark.createDataFrame(rows, ddl)
+    """A code table from literal rows, as one partition (it is tiny, so one file)."""
+    return spark.createDataFrame(rows, ddl).coalesce(1)
 
 
 def arrival_flag_dim(spark: SparkSession) -> DataFrame:
