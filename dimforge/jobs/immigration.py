@@ -95,21 +95,34 @@ def read_model(spark: SparkSession, output: str, definitions: dict[str, DataFram
 
 
 def quality_report(spark: SparkSession, output: str, definitions: dict[str, DataFrame]) -> DataFrame:
-    """One row per written table: rows, all-null rows, schema match, empty files, passed."""
+    """One row per written table: rows, all-null rows, schema match, empty files, passed.
+
+    Row and all-null counts come from one aggregate per table; the file check
+    lists and scans the whole output root once and groups by table folder.
+    """
     written = {name: spark.read.parquet(table_path(output, name)) for name in definitions}
-    counts = quality.row_counts(written)
-    nulls = quality.check_all_null_rows(written, GENERATED_IDS).drop("passed")
+    stats = None
+    for name, df in written.items():
+        cols = [c for c in df.columns if c not in GENERATED_IDS.get(name, ())]
+        all_null = F.lit(True)
+        for c in cols:
+            all_null = all_null & F.col(c).isNull()
+        part = df.agg(F.count(F.lit(1)).alias("row_count"), F.count_if(all_null).alias("all_null_rows")) \
+                 .select(F.lit(name).alias("table_name"), "row_count", "all_null_rows")
+        stats = part if stats is None else stats.unionByName(part)
     schema_rows = spark.createDataFrame(
-        [(name, quality.schema_matches(written[name].select(*[c for c in df.columns if c in written[name].columns])
-                                       .schema, df.schema) and set(written[name].columns) == set(df.columns))
+        [(name, table_path(output, name),
+          set(written[name].columns) == set(df.columns)
+          and quality.schema_matches(written[name].select(*df.columns).schema, df.schema))
          for name, df in definitions.items()],
-        "table_name string, schema_ok boolean")
-    files = None
-    for name in definitions:
-        part = quality.check_files_non_empty(spark, table_path(output, name)).select(
-            F.lit(name).alias("table_name"), "empty_files")
-        files = part if files is None else files.unionByName(part)
-    report = counts.join(nulls, "table_name").join(schema_rows, "table_name").join(files, "table_name")
+        "table_name string, folder string, schema_ok boolean")
+    files = quality.empty_files_per_table(spark, output)
+    # Listed folders are qualified URIs; tables are matched on their last two path segments.
+    leaf = r"([^/]+/[^/]+)$"
+    joined = schema_rows.withColumn("_leaf", F.regexp_extract("folder", leaf, 1)).join(
+        files.withColumn("_leaf", F.regexp_extract("folder", leaf, 1)).drop("folder"), "_leaf", "left")
+    empty = F.when(F.col("files").isNull() | (F.col("files") == 0), F.lit(1)).otherwise(F.col("empty_files"))
+    report = stats.join(joined.select("table_name", "schema_ok", empty.cast("long").alias("empty_files")), "table_name")
     passed = (F.col("row_count") > 0) & (F.col("all_null_rows") == 0) & F.col("schema_ok") & (F.col("empty_files") == 0)
     return report.select("table_name", "row_count", "all_null_rows", "schema_ok", "empty_files",
                          passed.alias("passed"))

@@ -51,11 +51,19 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str], replace: str
     return path
 
 
+# Text standing for null in quoted CSV, so that null and the empty text stay apart.
+CSV_NULL = "\\N"
+
+
 def write_csv_quoted(df: DataFrame, path: str) -> str:
-    """CSV part files with a header and every field quoted; quotes inside are doubled."""
+    """CSV part files with a header and every field quoted; quotes inside are doubled.
+
+    Empty text is written as ``""`` and null as ``"\\N"``, so both survive a
+    round trip.
+    """
     (df.write.mode("overwrite")
        .option("header", True).option("quoteAll", True).option("escape", '"')
-       .option("encoding", "UTF-8")
+       .option("nullValue", CSV_NULL).option("encoding", "UTF-8")
        .csv(path))
     return path
 
@@ -64,7 +72,7 @@ def read_csv_quoted(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read files written by :func:`write_csv_quoted` back with their types."""
     return (spark.read.schema(schema)
                  .option("header", True).option("escape", '"').option("multiLine", True)
-                 .option("encoding", "UTF-8")
+                 .option("nullValue", CSV_NULL).option("encoding", "UTF-8")
                  .csv(path))
 
 
