@@ -16,10 +16,24 @@ from dimforge.plans.immigration import FACT_COLUMNS, one_per_code
 # Rank error allowed to the stay-length quantile sketch is 1 / QUANTILE_ACCURACY of the group.
 QUANTILE_ACCURACY = 10000
 
+# Arrival rows equal in these columns are delivered copies of one record.
+RECORD_KEY = ["cicid", "source_file"]
+
+
+def distinct_records(arrivals: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per arrival record, keeping only ``columns``.
+
+    Repeated deliveries of a record are identical rows that share
+    ``RECORD_KEY``, so deduplicating the record key together with the needed
+    columns equals a whole-row dedup followed by the projection, while the
+    shuffle carries only those columns.
+    """
+    return arrivals.select(*dict.fromkeys([*RECORD_KEY, *columns])).distinct()
+
 
 def arrivals_by_state_month(arrivals: DataFrame, states: DataFrame) -> DataFrame:
     """Arrivals and arrivals with a departure date per state code and month, with the state's name."""
-    counted = (arrivals.distinct()
+    counted = (distinct_records(arrivals, ["i94addr", "i94mon", "depdate"])
                .groupBy(F.col("i94addr").alias("state_code"), F.col("i94mon").try_cast("int").alias("month"))
                .agg(F.count(F.lit(1)).alias("arrivals"), F.count("depdate").alias("with_departure")))
     names = one_per_code(states, "abbr_code")
@@ -34,7 +48,7 @@ def arrival_city_climate(arrivals: DataFrame, ports: DataFrame, temperature_usa:
     row per port and month meets the code table; ports sharing a city name are
     then pooled.
     """
-    per_port = (arrivals.distinct()
+    per_port = (distinct_records(arrivals, ["i94port", "i94mon"])
                 .groupBy("i94port", F.col("i94mon").try_cast("int").alias("month"))
                 .agg(F.count(F.lit(1)).alias("arrivals")))
     labels = one_per_code(ports, "abbr_code")
@@ -49,7 +63,7 @@ def arrival_city_climate(arrivals: DataFrame, ports: DataFrame, temperature_usa:
 
 def approx_stay_quantiles(arrivals: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Exact record count and approximate median and 90th percentile stay per visa category."""
-    stays = (arrivals.distinct()
+    stays = (distinct_records(arrivals, ["i94visa", "arrdate", "depdate"])
              .where(F.col("arrdate").isNotNull() & F.col("depdate").isNotNull() &
                     (F.col("depdate") >= F.col("arrdate")))
              .select(F.col("i94visa").try_cast("int").alias("visa"),
