@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from dimforge.functions import from_epoch_millis, user_id, weekday
 from dimforge.plans.music import plays
 
-# Relative standard deviation asked of the distinct-listener sketch.
-LISTENER_SKETCH_RSD = 0.01
+# log2 of the number of buckets of the distinct-listener sketch (relative error about 1.04 / 2^(k/2)).
+LISTENER_SKETCH_LG_K = 14
 
 
 def distinct_events(log: DataFrame) -> DataFrame:
@@ -77,15 +77,18 @@ def session_summary(log: DataFrame) -> DataFrame:
                      "events", "plays", "distinct_songs", F.coalesce("paid", F.lit(False)).alias("paid")))
 
 
-def approx_listeners_per_song(log: DataFrame, rsd: float = LISTENER_SKETCH_RSD) -> DataFrame:
-    """Estimated distinct listeners per (song, artist) from a HyperLogLog++ sketch.
+def approx_listeners_per_song(log: DataFrame, lg_k: int = LISTENER_SKETCH_LG_K) -> DataFrame:
+    """Estimated distinct listeners per (song, artist) from an HLL sketch.
 
-    The sketch replaces the shuffle of every distinct (song, artist, user)
-    triple by one fixed-size sketch per song and partition.
+    The sketch keeps a compact exact list of hashed ids while a song has few
+    listeners and grows into at most 2^lg_k buckets for popular songs
+    (relative error about 0.8% at lg_k = 14), so memory per group stays small
+    for the many rarely played songs.  It replaces the shuffle of every
+    distinct (song, artist, user) triple.
     """
     p = plays(log).where(F.col("userId") != F.lit(""))
     return (p.groupBy("song", "artist")
-             .agg(F.approx_count_distinct("userId", rsd).cast("double").alias("listeners")))
+             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("userId", lg_k)).cast("double").alias("listeners")))
 
 
 def late_log_rows(log: DataFrame) -> DataFrame:
