@@ -8,8 +8,8 @@ about as often as their Jaccard similarity says.
 Documents with the same set are one class from the start.  Classes that agree in a whole band of
 registers meet in a bucket and are compared with the bucket's pivot, never all with all.  The
 likelihood of the registers' order, with both set sizes known, rules out hopeless pairs; every
-other pair is confirmed on the full sets.  Only where a bucket still holds several components
-after that do its remaining members meet across them.
+other pair is confirmed on the full sets.  Plausible pairs form clusters.  Where a cluster still
+holds several components, the members outside the main one meet the others in blocks.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ from dimforge.llm.words import NON_SPACE, add_columns, mix, shingles, split_word
 BANDS, ROWS = 40, 6
 #: Register steps grow by this factor, and registers start at a rate of RATE.
 STEP, RATE = 1.001, 20.0
+#: Members of a block when many have to meet many.
+BLOCK = 1024
 #: A pair is ruled out if its registers are this many times e less likely at the wanted similarity.
 RULED_OUT = 25.0
 
@@ -105,44 +107,76 @@ def log_likelihood(more: np.ndarray, less: np.ndarray, count: int, a: np.ndarray
     return more * np.log(above) + less * np.log(below) + (count - more - less) * np.log(same)
 
 
-def _estimate(similarity: float, count: int):
-    """Keep the pairs whose registers allow ``similarity``, with the likeliest similarity of each."""
+def likely_similarity(x: np.ndarray, y: np.ndarray, a: np.ndarray, b: np.ndarray,
+                      similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """The likeliest similarity of sets of ``a`` and ``b`` members with registers ``x`` and ``y``, and
+    whether those registers allow ``similarity``."""
+    count = x.shape[-1]
+    more, less = (x > y).sum(1), (x < y).sum(1)
+    top = np.minimum(a, b) / np.maximum(a, b)
     grid = np.linspace(0, 1, 101)
+    each = np.stack([log_likelihood(more, less, count, a, b, np.minimum(j, top)) for j in grid])
+    wanted = log_likelihood(more, less, count, a, b, np.minimum(similarity, top))
+    likely = np.minimum(grid[each.argmax(0)], top)
+    return likely, (top >= similarity - 1e-9) & ((likely >= similarity) | (each.max(0) - wanted <= RULED_OUT))
+
+
+def _sketches(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(len(column), -1)
 
+
+def _estimate(similarity: float):
+    """Keep the pairs whose registers allow ``similarity``, with the likeliest similarity of each."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, count)
-                    for c in ("sketch_a", "sketch_b"))
-            a, b = (batch.column(c).to_numpy().astype(float) for c in ("n_a", "n_b"))
-            more, less = (x > y).sum(1), (x < y).sum(1)
-            top = np.minimum(a, b) / np.maximum(a, b)
-            each = np.stack([log_likelihood(more, less, count, a, b, np.minimum(j, top)) for j in grid])
-            best = each.argmax(0)
-            wanted = log_likelihood(more, less, count, a, b, np.minimum(similarity, top))
-            likely = np.minimum(grid[best], top)
-            keep = (top >= similarity - 1e-9) & ((likely >= similarity) | (each.max(0) - wanted <= RULED_OUT))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("a"), batch.column("b"), pa.array(likely)], names=["a", "b", "likely"]
-            ).filter(pa.array(keep))
+            if batch.num_rows:
+                x, y = _sketches(batch.column("sketch_a")), _sketches(batch.column("sketch_b"))
+                a, b = (batch.column(c).to_numpy().astype(float) for c in ("n_a", "n_b"))
+                likely, keep = likely_similarity(x, y, a, b, similarity)
+                yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(likely)],
+                                                 names=["a", "b", "likely"]).filter(pa.array(keep))
     return run
 
 
+def similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether two sorted sets share at least ``percent`` hundredths of their union."""
+    both = np.concatenate([x, y])
+    both.sort(kind="stable")
+    shared = int((both[1:] == both[:-1]).sum())
+    return 100 * shared >= percent * (len(both) - shared)
+
+
 def _confirm(percent: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("set_a"), batch.column("set_b")):
-                x, y = np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64)
-                both = np.concatenate([x, y])
-                both.sort(kind="stable")
-                shared = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * shared >= percent * (len(both) - shared))
+            keep = [similar(np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64), percent)
+                    for x, y in zip(batch.column("set_a"), batch.column("set_b"))]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
     return run
 
 
+def _link_across(percent: int):
+    """Links from the members on the left to other components on the right, one for each component."""
+    def run(few: pa.Table, others: pa.Table) -> pa.Table:
+        links: list[tuple[bytes, bytes]] = []
+        if len(few) and len(others):
+            known, sizes = _sketches(others.column("sketch")), others.column("n").to_numpy().astype(float)
+            keys, roots = others.column("key").to_pylist(), np.array(others.column("root").to_pylist(), object)
+            members = others.column("members")
+            own = zip(few.column("key").to_pylist(), few.column("root").to_pylist(), _sketches(few.column("sketch")),
+                      few.column("n").to_numpy().astype(float), few.column("members"))
+            for key, root, sketch, size, content in own:
+                likely, keep = likely_similarity(sketch[None, :], known, np.full(len(sizes), size), sizes, percent / 100)
+                near = np.flatnonzero(keep & (roots != root))
+                content, met = np.frombuffer(content.as_py(), np.uint64), set()
+                for i in near[np.argsort(-likely[near], kind="stable")].tolist():
+                    if roots[i] not in met and similar(content, np.frombuffer(members[i].as_py(), np.uint64), percent):
+                        met.add(roots[i])
+                        links.append((key, keys[i]))
+        return pa.table({"a": pa.array([x for x, _ in links], pa.binary()), "b": pa.array([y for _, y in links], pa.binary())})
+    return run
+
+
 class _Search:
     """The written tables of one run, and the steps that use them."""
 
@@ -174,7 +208,7 @@ class _Search:
         side = lambda s: self.classes.select(F.col("key").alias(s), F.col("sketch").alias(f"sketch_{s}"),
                                              F.col("n").alias(f"n_{s}"))
         joined = pairs.join(side("a"), "a").join(side("b"), "b")
-        return self.written(joined.mapInArrow(_estimate(self.percent / 100, BANDS * ROWS),
+        return self.written(joined.mapInArrow(_estimate(self.percent / 100),
                                               "a binary, b binary, likely double"), name)
 
     def full_sets(self, pairs: DataFrame, name: str) -> DataFrame:
@@ -201,15 +235,42 @@ class _Search:
         return (pairs.join(root("a"), "a", "left").join(root("b"), "b", "left")
                      .where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).drop("root_a", "root_b"))
 
-    def rest(self, labels: DataFrame) -> DataFrame:
-        """Pairs across the components of a bucket: members outside its main component with all others."""
-        rows = (self.buckets.join(labels.withColumnRenamed("node", "key"), "key", "left")
-                    .select("band", "key", F.coalesce("root", "key").alias("root")))
+    def inside(self, clusters: DataFrame, labels: DataFrame, sets: DataFrame, name: str) -> DataFrame:
+        """Links between the components of a cluster of plausible pairs.
+
+        Members outside the cluster's main component meet all others in blocks of a bounded size.
+        """
+        rows = (clusters.select(F.col("node").alias("key"), F.col("root").alias("cluster"))
+                        .join(labels.withColumnRenamed("node", "key"), "key", "left")
+                        .select("key", "cluster", F.coalesce("root", "key").alias("root")))
+        parts = rows.groupBy("cluster", "root").agg(F.count("*").alias("members"))
+        mixed = (parts.groupBy("cluster").agg(F.count("*").alias("parts"), F.sum("members").alias("all"),
+                                              F.max(F.struct("members", "root")).alias("main"))
+                      .where("parts > 1 and all > 2")
+                      .select("cluster", F.col("main.root").alias("main"),
+                              F.ceil((F.col("all") - F.col("main.members")) / BLOCK).alias("lefts"),
+                              F.ceil(F.col("all") / BLOCK).alias("rights")))
+        rows = rows.join(mixed, "cluster").join(self.classes.drop("id"), "key").join(sets, "key")
+        rows = self.written(rows, f"{name}-rows")
+        again = self.spark.read.parquet(f"{self.folder}/{name}-rows")  # a table cannot meet itself under one name
+        block = lambda n: F.pmod(F.xxhash64("key"), F.col(n))
+        every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+        columns = ["cluster", "key", "root", "sketch", "n", "members"]
+        few = rows.where("root != main").select(*columns, block("lefts").alias("left"), every("rights").alias("right"))
+        others = again.select(*columns, every("lefts").alias("left"), block("rights").alias("right"))
+        keys = ["cluster", "left", "right"]
+        found = few.groupBy(*keys).cogroup(others.groupBy(*keys)).applyInArrow(_link_across(self.percent), "a binary, b binary")
+        return self.written(found, name)
+
+    def between(self, clusters: DataFrame) -> DataFrame:
+        """Pairs of a bucket that lie in different clusters and have not met through its pivot."""
+        rows = (self.buckets.join(clusters.withColumnRenamed("node", "key"), "key", "left")
+                    .select("band", "key", "pivot", F.coalesce("root", "key").alias("root")))
         parts = rows.groupBy("band", "root").agg(F.count("*").alias("members"))
         mixed = (parts.groupBy("band").agg(F.count("*").alias("parts"), F.sum("members").alias("all"),
                                            F.max(F.struct("members", "root")).root.alias("main"))
                       .where("parts > 1 and all > 2"))
-        rows = rows.join(mixed.select("band", "main"), "band")
+        rows = rows.join(mixed.select("band", "main"), "band").where("key != pivot")
         few = rows.where("root != main").select("band", F.col("key").alias("x"), F.col("root").alias("root_x"))
         return (rows.join(few, "band").where("root != root_x")
                     .select(F.least("key", "x").alias("a"), F.greatest("key", "x").alias("b")).distinct())
@@ -246,8 +307,10 @@ def near_duplicates(docs: DataFrame, folder: str, *, doc_id: str = "doc_id", tex
     labels = run.labelled(links, "labels-best")
     links = links.union(run.confirmed(run.apart(near, labels), sets, "links-apart"))
     labels = run.labelled(links, "labels-apart")
-    rest = run.plausible(run.rest(labels).join(near, ["a", "b"], "left_anti"), "near-rest")
+    clusters = run.labelled(near, "clusters")
+    links = links.union(run.inside(clusters, labels, sets, "links-inside"))
+    rest = run.plausible(run.between(clusters), "near-rest")
     if not rest.isEmpty():
         links = links.union(run.confirmed(rest, run.full_sets(rest, "sets-rest"), "links-rest"))
-        labels = run.labelled(links, "labels-rest")
+    labels = run.labelled(links, "labels-rest")
     return run.with_components(labels)
