@@ -122,7 +122,7 @@ def shingles(words: Words, size: int) -> Words:
     h = words.hashes
     with np.errstate(over="ignore"):
         rolled = np.zeros(len(h), np.uint64)
-        for k in range(size):
+        for k in range(min(size, len(h))):
             rolled[:len(h) - k] = rolled[:len(h) - k] * np.uint64(_BASE) + h[k:]
         rolled = mix(rolled)
         short = np.flatnonzero((counts > 0) & (counts < size))
