@@ -112,8 +112,7 @@ def quality_report(spark: SparkSession, output: str, definitions: dict[str, Data
         stats = part if stats is None else stats.unionByName(part)
     schema_rows = spark.createDataFrame(
         [(name, table_path(output, name),
-          set(written[name].columns) == set(df.columns)
-          and quality.schema_matches(written[name].select(*df.columns).schema, df.schema))
+          quality.schema_matches(written[name].schema, _as_written(df, written[name]).schema))
          for name, df in definitions.items()],
         "table_name string, folder string, schema_ok boolean")
     files = quality.empty_files_per_table(spark, output)
@@ -128,6 +127,12 @@ def quality_report(spark: SparkSession, output: str, definitions: dict[str, Data
                          passed.alias("passed"))
 
 
+def _as_written(df: DataFrame, written: DataFrame) -> DataFrame:
+    """``df`` with the columns that became folder names at the end, where a reader puts them."""
+    folders = [part.split("=")[0] for part in (written.inputFiles() or [""])[0].split("/") if "=" in part]
+    return df.select(*[c for c in df.columns if c not in folders], *[c for c in folders if c in df.columns])
+
+
 def _fail_after(report: DataFrame) -> DataFrame:
     rows = report.collect()
     fixed = report.sparkSession.createDataFrame(rows, report.schema)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dimforge.operators.loads import write_partitioned
 from dimforge.plans import activity, arrivals, immigration, listening, music
-from dimforge.session import read_table
+from dimforge.session import read_table, run_folder
 from dimforge.sources import labels as label_source
 
 def _log(spark, data_dir):
@@ -171,8 +172,12 @@ def travel_mode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Arrival model --------------------------------------------------------------
 
-def immigration_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return immigration.immigration_fact(_arrivals(spark, data_dir))
+def immigration_fact(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The arrival fact, written partitioned by state and read back."""
+    fact = immigration.immigration_fact(_arrivals(spark, data_dir))
+    output = output or run_folder(spark, "immigration_fact")
+    write_partitioned(fact, output, ["state_code"])
+    return spark.read.schema(fact.schema).parquet(output).select(*fact.columns)
 
 
 def immigration_airline_dim(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ pieces, gives the same table.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,13 +56,21 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str], replace: str
 CSV_NULL = "\\N"
 
 
+def _marked(df: DataFrame, pattern: str, changed) -> DataFrame:
+    """``df`` with ``changed`` applied to text that matches ``pattern``."""
+    text = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
+    return df.withColumns({c: F.when(F.col(f"`{c}`").rlike(pattern), changed(F.col(f"`{c}`"))).otherwise(F.col(f"`{c}`"))
+                           for c in text})
+
+
 def write_csv_quoted(df: DataFrame, path: str) -> str:
     """CSV part files with a header and every field quoted; quotes inside are doubled.
 
-    Empty text is written as ``""`` and null as ``"\\N"``, so both survive a
-    round trip.
+    Empty text is written as ``""`` and null as ``"\\N"``.  Text that looks like the null mark gets one
+    more backslash, and white space at either end stays, so every value survives a round trip.
     """
-    (df.write.mode("overwrite")
+    (_marked(df, r"^\\+N$", lambda c: F.concat(F.lit("\\"), c)).write.mode("overwrite")
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .option("header", True).option("quoteAll", True).option("escape", '"')
        .option("nullValue", CSV_NULL).option("encoding", "UTF-8")
        .csv(path))
@@ -70,23 +79,25 @@ def write_csv_quoted(df: DataFrame, path: str) -> str:
 
 def read_csv_quoted(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read files written by :func:`write_csv_quoted` back with their types."""
-    return (spark.read.schema(schema)
-                 .option("header", True).option("escape", '"').option("multiLine", True)
-                 .option("nullValue", CSV_NULL).option("encoding", "UTF-8")
-                 .csv(path))
+    written = (spark.read.schema(schema)
+                    .option("header", True).option("escape", '"').option("multiLine", True)
+                    .option("nullValue", CSV_NULL).option("encoding", "UTF-8")
+                    .csv(path))
+    return _marked(written, r"^\\\\+N$", lambda c: F.substring(c, 2, 2**31 - 1))
 
 
 def reset_tables(spark: SparkSession, database: str, specs: Mapping[str, str], location: str) -> None:
     """Create the namespace, drop the tables if present and create them empty.
 
-    ``specs`` maps table names to column DDL; each table lives below
-    ``location`` as Parquet.
+    ``specs`` maps table names to column DDL; each table lives below ``location`` as Parquet, in a
+    folder of its own for every reset.  Files of an earlier table thus never show up in the new one.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    location, reset = location.rstrip("/"), uuid.uuid4().hex
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}/{database}'")
     for name, ddl in specs.items():
         spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
         spark.sql(f"CREATE TABLE `{database}`.`{name}` ({ddl}) USING parquet "
-                  f"LOCATION '{location.rstrip('/')}/{name}'")
+                  f"LOCATION '{location}/{name}/{reset}'")
 
 
 def load_fact(df: DataFrame, table: str) -> None:

@@ -41,6 +41,7 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings the models rely on to an existing session."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     if shared_root(spark, required=False):
         ensure_checkpoint_dir(spark)

@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 
 from dimforge.functions import split_field, strip_space, unescape_quotes, unquote
 
-COMMENT = r"/\*.*?\*/"
-BLOCK_START = r"^\s*value\s+\$?([A-Za-z_][A-Za-z0-9_]*)"
-QUOTED = r"'(?:[^']|'')*'"
+# A comment, or quoted text, which may hold what looks like one.
+COMMENT = r"('(?:[^'\n]|'')*')|/\*(?s:.*?)\*/"
+# A block's name, and everything up to the semicolon that ends it outside quotes.
+BLOCK = r"(?m)^\s*value\s+\$?([A-Za-z_][A-Za-z0-9_]*)((?:'(?:[^']|'')*'|[^';])*+)"
 ENTRY = r"('[^']*'|[0-9]+)\s*=\s*('(?:[^']|'')*')"
 
 # Block names of the arrival label script.
@@ -45,24 +46,19 @@ def read_script_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def parse_value_labels(lines: DataFrame) -> DataFrame:
-    """``(line_no, line)`` rows to ``(block, code, label)`` entries, trimmed and unescaped."""
-    clean = lines.select("line_no", F.regexp_replace("line", COMMENT, "").alias("text"))
-    starts = (clean.where(F.col("text").rlike(BLOCK_START))
-                   .select(F.col("line_no").alias("start"),
-                           F.regexp_extract("text", BLOCK_START, 1).alias("block")))
-    ends = (clean.where(F.regexp_replace("text", QUOTED, "").contains(";"))
-                 .select(F.col("line_no").alias("end")))
-    # One row per block; both sides hold one row per block marker, so they are tiny.
-    ranges = (starts.join(ends, ends["end"] >= starts["start"], "left")
-                    .groupBy("block", "start").agg(F.min("end").alias("end")))
-    entries = clean.select(
-        "line_no",
-        F.explode(F.arrays_zip(F.regexp_extract_all("text", F.lit(ENTRY), 1).alias("code"),
-                               F.regexp_extract_all("text", F.lit(ENTRY), 2).alias("label"))).alias("e"))
-    in_block = (entries["line_no"] > ranges["start"]) & (
-        ranges["end"].isNull() | (entries["line_no"] <= ranges["end"]))
-    joined = entries.join(F.broadcast(ranges), in_block, "inner")
-    return joined.select(
+    """``(line_no, line)`` rows to ``(block, code, label)`` entries, trimmed and unescaped.
+
+    The script is read as one text, since comments and entries can span lines.  It holds the labels of
+    a fixed set of codes and does not grow with the data.
+    """
+    script = lines.agg(F.array_sort(F.collect_list(F.struct("line_no", "line"))).line.alias("lines"))
+    script = script.select(F.regexp_replace(F.array_join("lines", "\n"), COMMENT, "$1").alias("text"))
+    groups = lambda text, pattern, first, second: F.explode(F.arrays_zip(
+        F.regexp_extract_all(text, F.lit(pattern), F.lit(1)).alias(first),
+        F.regexp_extract_all(text, F.lit(pattern), F.lit(2)).alias(second)))
+    blocks = script.select(groups("text", BLOCK, "block", "body").alias("b")).select("b.block", "b.body")
+    entries = blocks.select("block", groups("body", ENTRY, "code", "label").alias("e"))
+    return entries.select(
         "block",
         unquote(F.col("e.code")).alias("code"),
         strip_space(unescape_quotes(F.regexp_replace(F.col("e.label"), r"^'|'$", ""))).alias("label"),

@@ -56,3 +56,11 @@ def test_full_script_block_sizes(spark, data_dir):
     entries = labels.parse_value_labels(read_table(spark, data_dir, "label_lines"))
     sizes = {r["block"]: r["count"] for r in entries.groupBy("block").count().collect()}
     assert sizes == {"i94cntyl": 289, "i94prtl": 660, "i94model": 4, "i94addrl": 55}
+
+
+def test_comments_and_entries_that_span_lines(spark):
+    script = ["value a 1 = 'ONE' /* first line; it's", "2 = 'NOT AN ENTRY'; */ 3 =", "  'THREE; /* kept */'", "4 = 'FOUR'; 5 = 'OUTSIDE'",
+              "value $b", "'X'", "='EX'", ";"]
+    lines = spark.createDataFrame([(i + 1, line) for i, line in enumerate(script)], "line_no long, line string").repartition(3)
+    got = sorted(map(tuple, labels.parse_value_labels(lines).collect()))
+    assert got == [("a", "1", "ONE"), ("a", "3", "THREE; /* kept */"), ("a", "4", "FOUR"), ("b", "X", "EX")]
