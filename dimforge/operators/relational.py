@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimforge.functions.text import as_column
-from dimforge.session import ensure_checkpoint_dir
+from dimforge.session import run_folder
 
 # Columns hold 64-bit positions: the top bits of monotonically_increasing_id are
 # the partition index, the low 33 bits the row's place inside the partition.
@@ -199,27 +199,25 @@ def sequence_id(df: DataFrame, order, name: str, start: int = 1,
     """Number rows ``start, start+1, ...`` without gaps in ascending ``order``.
 
     Rows are range-partitioned on the order columns and sorted inside each
-    partition, then checkpointed so that positions are fixed even if executors
-    are lost.  Each row's number is its place within its partition plus the
+    partition, then written to the shared folder so that positions are fixed even if
+    executors are lost; the result reads them from there.  Without ``partitions``,
+    adaptive execution sizes them.  Each row's number is its place within its partition plus the
     running total of the sizes of earlier partitions; only that per-partition
     count table (one row per partition) is combined in a single task.  Rows that
     tie on ``order`` get consecutive numbers; with ``break_ties`` (the default)
     the remaining columns, nulls first, decide among them, so the numbering is
     repeatable.
     """
-    ensure_checkpoint_dir(df.sparkSession)
     order = _names(order)
     if break_ties:
         order = order + [c for c in df.columns if c not in order]
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pos = (df.repartitionByRange(n, *order)
-             .sortWithinPartitions(*order)
-             .withColumn("_pos", F.monotonically_increasing_id()))
-    pos = pos.checkpoint(eager=True)
-    pos = pos.select("*",
-                     F.shiftright("_pos", _ROW_BITS).alias("_part"),
-                     F.col("_pos").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)).alias("_idx"))
+    ranges = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    path = run_folder(spark, "numbering")
+    ranges.sortWithinPartitions(*order).withColumn("_pos", F.monotonically_increasing_id()).write.parquet(path)
+    pos = spark.read.parquet(path).select(
+        "*", F.shiftright("_pos", _ROW_BITS).alias("_part"),
+        F.col("_pos").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)).alias("_idx"))
     sizes = pos.groupBy("_part").agg((F.max("_idx") + F.lit(1)).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
