@@ -120,6 +120,24 @@ def star_constraint_check(spark: SparkSession, data_dir: str, output: str | None
     )
 
 
+# Which artists listeners of each gender play.
+ARTISTS_BY_GENDER = """
+SELECT p.artist_id, a.artist, u.gender, count(*) AS plays, count(DISTINCT p.user_id) AS listeners
+FROM songplays p
+JOIN users u ON u.user_id = p.user_id
+LEFT JOIN (SELECT artist_id, min(name) AS artist FROM artists GROUP BY artist_id) a ON a.artist_id = p.artist_id
+WHERE p.artist_id IS NOT NULL
+GROUP BY p.artist_id, a.artist, u.gender
+"""
+
+
+def star_sql_report(spark: SparkSession, data_dir: str, query: str = ARTISTS_BY_GENDER,
+                    output: str | None = None) -> DataFrame:
+    """Build the star and answer one SQL query that names its tables."""
+    paths = build_star(*_inputs(spark, data_dir), output or run_folder(spark, "star_sql_report"))
+    return files.sql_over_views(spark, query, **_read_back(spark, {t: paths[t] for t in STAR_TABLES}))
+
+
 def stage_song_files(spark: SparkSession, root: str) -> DataFrame:
     """Every song file at any depth below ``root``, read with the declared schema and staged.
 

@@ -249,3 +249,19 @@ def arrival_port_location_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def location_population_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrivals.location_population_join(temperature_city_dim(spark, data_dir),
                                              city_population_dim(spark, data_dir))
+
+
+def immigration_fact_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return immigration.immigration_fact_rejects(_arrivals(spark, data_dir))
+
+
+def stay_compliance_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return arrivals.stay_compliance_by_country(_arrivals(spark, data_dir), country_labels(spark, data_dir))
+
+
+def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.user_level_history(_log(spark, data_dir))
+
+
+def unmatched_songs_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.unmatched_songs_report(_log(spark, data_dir), _songs(spark, data_dir))

@@ -114,3 +114,50 @@ def value_domains(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
                       F.col(c).cast("string").alias("value")) for c in columns]
     exploded = df.select(F.explode(F.array(*pairs)).alias("p")).select("p.*")
     return exploded.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def _spells(rows: DataFrame, *keys: str) -> DataFrame:
+    """Unbroken runs of one level within ``keys``, from rows of ``level``, ``start`` and ``plays``."""
+    order = Window.partitionBy(*keys).orderBy("start")
+    new = (~F.lag(F.struct("level")).over(order).eqNullSafe(F.struct("level"))).cast("int")
+    return (rows.withColumn("new", new).withColumn("spell", F.sum("new").over(order))
+                .groupBy(*keys, "spell", "level").agg(F.min("start").alias("start"), F.sum("plays").alias("plays")))
+
+
+def user_level_history(log: DataFrame) -> DataFrame:
+    """One row per unbroken run of a listener's plays at one level, with its times and plays.
+
+    Runs are found within each day first, so a listener with a large share of all plays is spread over
+    many tasks; only the runs of the days meet per listener.
+    """
+    rows = plays(distinct_events(log)).withColumn("user_id", user_id("userId")).where("user_id is not null")
+    rows = rows.select("user_id", "level", F.struct("ts", "sessionId", "itemInSession", "level").alias("start"),
+                       F.expr("ts div 86400000").alias("day"), F.lit(1).cast("long").alias("plays"))
+    spells = _spells(_spells(rows, "user_id", "day").drop("spell"), "user_id")
+    following = F.lead("start.ts").over(Window.partitionBy("user_id").orderBy("spell"))
+    return spells.select("user_id", F.col("spell").cast("int").alias("spell"), "level",
+                         from_epoch_millis(F.col("start.ts")).alias("valid_from"),
+                         from_epoch_millis(following).alias("valid_to"), "plays")
+
+
+def unmatched_songs_report(log: DataFrame, songs: DataFrame) -> DataFrame:
+    """Songs with plays that find no record by title, artist and length, and the nearest thing to a match."""
+    counted = plays(distinct_events(log)).groupBy("song", "artist", "length").agg(F.count("*").alias("plays"))
+    plain = lambda c: F.lower(F.trim(c))
+
+    def known(rows: DataFrame, mark: str, **keys) -> DataFrame:
+        """``rows`` with whether a record agrees in all ``keys`` (record value by row value)."""
+        records = songs.select(*[r.alias(f"_{n}") for n, (r, _) in keys.items()]).distinct().withColumn(mark, F.lit(True))
+        agree = [value == F.col(f"_{n}") for n, (_, value) in keys.items()]
+        return rows.join(records, agree, "left").drop(*[f"_{n}" for n in keys])
+
+    title, artist = (F.col("title"), F.col("song")), (F.col("artist_name"), F.col("artist"))
+    found = known(counted, "matched", title=title, artist=artist, length=(F.col("duration"), F.col("length")))
+    pairs = (found.groupBy("song", "artist")
+                  .agg(F.sum("plays").alias("plays"), F.sum(F.when(F.col("matched").isNull(), F.col("plays"))).alias("unmatched_plays"))
+                  .where("unmatched_plays > 0"))
+    pairs = known(pairs, "same", title=title, artist=artist)
+    pairs = known(pairs, "alike", title=tuple(map(plain, title)), artist=tuple(map(plain, artist)))
+    pairs = known(pairs, "titled", title=title)
+    reason = F.when(F.col("same"), "length").when(F.col("alike"), "spelling").when(F.col("titled"), "artist").otherwise("absent")
+    return pairs.select("song", "artist", "plays", "unmatched_plays", reason.alias("reason"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dimforge.functions import from_sas_days, parse_date
 from dimforge.plans.immigration import FACT_COLUMNS, one_per_code
 
 # Rank error allowed to the stay-length quantile sketch is 1 / QUANTILE_ACCURACY of the group.
@@ -61,6 +62,21 @@ def arrival_city_climate(arrivals: DataFrame, ports: DataFrame, temperature_usa:
     return joined.select("city", "month", F.col("arrivals").cast("bigint"), "mean_temp")
 
 
+def stay_compliance_by_country(arrivals: DataFrame, countries: DataFrame) -> DataFrame:
+    """Per citizenship, departures by the admitted-until date, after it, missing, and stays without such a date."""
+    until, left = parse_date("dtaddto", "MMddyyyy"), from_sas_days("depdate")
+    counted = (distinct_records(arrivals, ["i94cit", "dtaddto", "depdate"])
+               .select(F.col("i94cit").try_cast("int").alias("citizenship"), until.alias("until"), left.alias("left"))
+               .groupBy("citizenship")
+               .agg(F.count("*").alias("arrivals"), F.count_if(F.col("left") <= F.col("until")).alias("on_time"),
+                    F.count_if(F.col("left") > F.col("until")).alias("late"),
+                    F.count_if(F.col("until").isNotNull() & F.col("left").isNull()).alias("no_departure"),
+                    F.count_if(F.col("until").isNull()).alias("open_ended")))
+    names = one_per_code(countries, "code")
+    return (counted.join(F.broadcast(names), counted["citizenship"] == names["code"], "left")
+                   .select("citizenship", "country", "arrivals", "on_time", "late", "no_departure", "open_ended"))
+
+
 def approx_stay_quantiles(arrivals: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Exact record count and approximate median and 90th percentile stay per visa category."""
     stays = (distinct_records(arrivals, ["i94visa", "arrdate", "depdate"])

@@ -8,7 +8,7 @@ become integers, measures become doubles, and day counts become dates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.functions import (
@@ -51,45 +51,64 @@ POPULATION_COLUMNS = ["idx", "city", "state_code", "male_pop", "female_pop", "nu
                       "foreign_born", "median_age", "avg_household_size"]
 
 
-def _flag_text(c, flags):
-    """A flag letter's code as text; a missing flag takes the code after the list;
-    any other letter stays as it is until the codes are cast."""
-    code = encode_list(c, flags).cast("string")
-    return F.when(c.isNull(), F.lit(str(len(flags) + 1))).when(code.isNotNull(), code).otherwise(c)
+def _flag_code(flag: str, flags: list[str]) -> Column:
+    """A flag letter's code; a missing flag takes the code after the list, and any other text has none."""
+    return F.when(F.col(flag).isNull(), F.lit(len(flags) + 1)).otherwise(encode_list(F.col(flag), flags))
+
+
+def _fact_values() -> dict[str, tuple[str | None, Column]]:
+    """Each column of the fact: the arrival column it comes from, and its value."""
+    until = replace_sentinel("dtaddto", SAS_NO_DATE, SAS_NO_DATE_AS)
+    return {
+        "cic_id": ("cicid", F.col("cicid").try_cast("bigint")),
+        "year": ("i94yr", F.col("i94yr").try_cast("int")),
+        "month": ("i94mon", F.col("i94mon").try_cast("int")),
+        "city_code": ("i94port", F.col("i94port")),
+        "state_code": ("i94addr", F.col("i94addr")),
+        "arrival_date": ("arrdate", from_sas_days("arrdate")),
+        "departure_date": ("depdate", from_sas_days("depdate")),
+        "mode": ("i94mode", F.col("i94mode").try_cast("int")),
+        "country": (None, F.lit(COUNTRY)),
+        "matflag": ("matflag", F.col("matflag")),
+        "entdepa_code": ("entdepa", _flag_code("entdepa", ARRIVAL_FLAGS)),
+        "entdepd_code": ("entdepd", _flag_code("entdepd", DEPARTURE_FLAGS)),
+        "dtaddto": ("dtaddto", parse_date(until, "MMddyyyy")),
+        "dtadfile": ("dtadfile", parse_date("dtadfile", "yyyyMMdd")),
+        "occup": ("occup", F.col("occup")),
+        "count": ("count", F.col("count").try_cast("int")),
+    }
+
+
+def _required(required: list[str] | None) -> list[str]:
+    """Columns whose absence drops a row: flag codes never do."""
+    return [c for c in (required or FACT_COLUMNS) if c not in ("entdepa_code", "entdepd_code", "immigration_id")]
 
 
 def immigration_fact(arrivals: DataFrame, required: list[str] | None = None) -> DataFrame:
     """Distinct arrival records with dates, coded flags and a generated id.
 
-    Rows with a null in any ``required`` output column (default: all) are
-    dropped before the flag codes are cast, so a flag letter outside the code
-    list becomes a null code but keeps its row.
+    Rows with a null in any ``required`` output column (default: all) are dropped. A flag outside the
+    code list has a null code, which never drops its row.
     """
     distinct = arrivals.select(*FACT_SOURCE_COLUMNS).distinct()
-    flag_a = _flag_text(F.col("entdepa"), ARRIVAL_FLAGS)
-    flag_d = _flag_text(F.col("entdepd"), DEPARTURE_FLAGS)
-    typed = distinct.select(
-        F.col("cicid").try_cast("bigint").alias("cic_id"),
-        F.col("i94yr").try_cast("int").alias("year"),
-        F.col("i94mon").try_cast("int").alias("month"),
-        F.col("i94port").alias("city_code"),
-        F.col("i94addr").alias("state_code"),
-        from_sas_days("arrdate").alias("arrival_date"),
-        from_sas_days("depdate").alias("departure_date"),
-        F.col("i94mode").try_cast("int").alias("mode"),
-        F.lit(COUNTRY).alias("country"),
-        "matflag",
-        flag_a.alias("entdepa_code"),
-        flag_d.alias("entdepd_code"),
-        parse_date(replace_sentinel("dtaddto", SAS_NO_DATE, SAS_NO_DATE_AS), "MMddyyyy").alias("dtaddto"),
-        parse_date("dtadfile", "yyyyMMdd").alias("dtadfile"),
-        "occup",
-        F.col("count").try_cast("int").alias("count"),
-    )
-    kept = require_not_null(typed, required if required is not None else typed.columns)
-    coded = (kept.withColumn("entdepa_code", F.col("entdepa_code").try_cast("int"))
-                 .withColumn("entdepd_code", F.col("entdepd_code").try_cast("int")))
-    return surrogate_id(coded, "immigration_id").select(*FACT_COLUMNS)
+    typed = distinct.select(*[value.alias(name) for name, (_, value) in _fact_values().items()])
+    return surrogate_id(require_not_null(typed, _required(required)), "immigration_id").select(*FACT_COLUMNS)
+
+
+def immigration_fact_rejects(arrivals: DataFrame) -> DataFrame:
+    """Distinct arrival records that the fact drops, with the columns that are missing and those unreadable.
+
+    ``missing`` names the fact's columns that are null; ``unreadable`` those of them whose source has a value.
+    """
+    distinct = arrivals.select(*FACT_SOURCE_COLUMNS).distinct()
+    values = _fact_values()
+    checked = [(name, *values[name]) for name in _required(None) if values[name][0]]
+    named = lambda found: F.array_compact(F.array(*[F.when(when, F.lit(name)) for name, when in found]))
+    return distinct.select(
+        *[values[c][1].alias(c) for c in ("cic_id", "year", "month", "city_code")],
+        named([(name, value.isNull()) for name, _, value in checked]).alias("missing"),
+        named([(name, value.isNull() & F.col(source).isNotNull()) for name, source, value in checked]).alias("unreadable"),
+    ).where(F.size("missing") > 0)
 
 
 def immigration_airline_dim(arrivals: DataFrame) -> DataFrame:
