@@ -158,13 +158,13 @@ def lookup_first(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, s
 
 def encode_by_table(df: DataFrame, col: str, codes: DataFrame, label_col: str, code_col: str,
                     out: str | None = None) -> DataFrame:
-    """Replace a label by its code from a small code table; unknown labels give null.
+    """Replace a label by its code from a code table; unknown labels give null.
 
-    Code tables are literal and bounded by construction, so they are broadcast.
+    Spark broadcasts the code table if its measured size allows.
     """
     out = out or col
     small = codes.select(F.col(label_col).alias("_label"), F.col(code_col).alias("_code"))
-    joined = df.join(F.broadcast(small), df[col] == small["_label"], "left")
+    joined = df.join(small, df[col] == small["_label"], "left")
     return joined.drop("_label", col).withColumnRenamed("_code", out)
 
 

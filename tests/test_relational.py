@@ -54,3 +54,11 @@ def test_lookup_first_never_fans_out(spark):
     right = spark.createDataFrame([("t", "S2", 2), ("t", "S1", 1), ("v", "S9", 1)], "title string, sid string, o int")
     out = sorted(tuple(r) for r in rel.lookup_first(left, right, [("title", "title")], "o", ["sid"]).collect())
     assert out == [(1, "t", "S1"), (2, "u", None), (3, None, None)]
+
+
+def test_labels_become_codes_and_columns_are_renamed_by_position(spark):
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "n int, kind string")
+    codes = spark.createDataFrame([("a", 10)], "label string, code int")
+    coded = rel.encode_by_table(rows, "kind", codes, "label", "code")
+    assert [tuple(r) for r in rel.preview(coded, 3, order="n").collect()] == [(1, 10), (2, None), (3, None)]
+    assert rel.rename_positional(rows, ["id"]).columns == ["id", "kind"]
