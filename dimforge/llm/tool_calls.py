@@ -30,31 +30,52 @@ def _problems(arguments: Column, fields: Column) -> Column:
              .otherwise(F.array_sort(F.filter(F.concat(wrong, unknown), lambda p: p.isNotNull()))))
 
 
-def _steps(calls: DataFrame, folder: str) -> DataFrame:
-    """``step`` of each call: 0 if it waits for no other, else one more than the last that it waits for.
+def _order(calls: DataFrame, folder: str) -> DataFrame:
+    """``ready`` and ``step`` of the calls that the order of turns does not place.
 
-    Each round settles the calls whose needs are all settled.  Calls in a circle, and those that wait
-    for them, are never settled.
+    A call is ready at its own turn or, if that is later, when the last call it waits for is ready.
+    Only calls that wait for a later turn move, and those behind them that are overtaken.  Calls that
+    are ready at the same turn and wait for each other get steps, one round for each.
     """
-    spark = calls.sparkSession
-    needs = (calls.select("conv_id", "call_id", F.explode("needs").alias("need"))
-                  .join(calls.select("conv_id", F.col("call_id").alias("need")), ["conv_id", "need"], "left_semi").distinct())
-    needs.write.parquet(f"{folder}/needs")
-    needs = spark.read.parquet(f"{folder}/needs")
-    settled = (calls.select("conv_id", "call_id").distinct().join(needs, ["conv_id", "call_id"], "left_anti")
-                    .withColumn("step", F.lit(0)))
-    done = 0
+    spark, keys = calls.sparkSession, ["conv_id", "call_id"]
+    turn = F.coalesce(F.col("turn").cast("long"), F.lit(-2**63)).alias("turn")
+    known = calls.select("conv_id", F.col("call_id").alias("need"), turn.alias("need_turn"))
+    waits = calls.select(*keys, turn, F.explode("needs").alias("need")).join(known, ["conv_id", "need"])
+    waits.write.parquet(f"{folder}/waits")
+    waits = spark.read.parquet(f"{folder}/waits")
+    as_need = lambda df, *more: df.select("conv_id", F.col("call_id").alias("need"), *more)
+
+    moved, done = waits.where("need_turn > turn").groupBy(*keys).agg(F.max("need_turn").alias("ready")), 0
+    while True:
+        moved.write.parquet(f"{folder}/ready/round={done}")
+        newest = spark.read.parquet(f"{folder}/ready/round={done}")
+        ready = spark.read.parquet(f"{folder}/ready").groupBy(*keys).agg(F.max("ready").alias("ready"))
+        if newest.isEmpty():
+            break
+        moved = (waits.join(as_need(newest, F.col("ready").alias("later")), ["conv_id", "need"]).where("later > turn")
+                      .groupBy(*keys).agg(F.max("later").alias("later")).join(ready, keys, "left")
+                      .where("ready is null or later > ready").select(*keys, F.col("later").alias("ready")))
+        done += 1
+
+    together = (waits.join(ready, keys, "left").join(as_need(ready, F.col("ready").alias("need_ready")), ["conv_id", "need"], "left")
+                     .where("coalesce(need_ready, need_turn) = coalesce(ready, turn)").select(*keys, "need"))
+    together.write.parquet(f"{folder}/together")
+    together = spark.read.parquet(f"{folder}/together")
+    waiting = together.select(*keys).distinct()
+    settled = together.select("conv_id", F.col("need").alias("call_id")).distinct().join(waiting, keys, "left_anti")
+    settled, done = settled.withColumn("step", F.lit(0)), 0
     while True:
         settled.write.parquet(f"{folder}/steps/round={done}")
-        settled = spark.read.parquet(f"{folder}/steps").drop("round")
-        known = settled.select("conv_id", F.col("call_id").alias("need"), "step")
-        settled = (needs.join(settled, ["conv_id", "call_id"], "left_anti").join(known, ["conv_id", "need"], "left")
-                        .groupBy("conv_id", "call_id")
-                        .agg(F.max("step").alias("step"), F.count_if(F.col("step").isNull()).alias("open"))
-                        .where("open = 0").select("conv_id", "call_id", (F.col("step") + 1).alias("step")))
+        steps = spark.read.parquet(f"{folder}/steps").drop("round")
+        if spark.read.parquet(f"{folder}/steps/round={done}").isEmpty():
+            break
+        settled = (together.join(steps, keys, "left_anti").join(as_need(steps, "step"), ["conv_id", "need"], "left")
+                           .groupBy(*keys).agg(F.max("step").alias("step"), F.count_if(F.col("step").isNull()).alias("open"))
+                           .where("open = 0").select(*keys, (F.col("step") + 1).alias("step")))
         done += 1
-        if settled.isEmpty():
-            return spark.read.parquet(f"{folder}/steps").drop("round")
+    placed = waiting.join(steps, keys, "left").withColumn("waits", F.lit(True)).join(ready, keys, "full")
+    placed.write.parquet(f"{folder}/order")
+    return spark.read.parquet(f"{folder}/order")
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame, folder: str) -> DataFrame:
@@ -65,29 +86,32 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame, fo
     array of ``name``, ``type`` and ``required``.  Other columns are not read.
 
     A call waits for another if an argument is ``{"$result": "<call id>"}``.  Sorting a conversation by
-    ``step``, ``turn`` and ``call_id`` puts every call after those it waits for; ``step`` is null for
-    calls that wait in a circle.  ``problems`` is empty for valid arguments.  ``json`` has sorted keys
+    ``ready``, ``step``, ``turn`` and ``call_id`` puts every call after those it waits for.  ``ready`` is
+    the turn at which all of them have been made.  ``step`` orders calls that are ready at one turn; it is
+    null for those that wait in a circle, or at its turn for one.  Finding the order takes one round for
+    each call of the longest row in which calls wait for the same or a later turn.  ``problems`` is empty for valid arguments.  ``json`` has sorted keys
     and no optional white space; arguments that are no JSON stay as text.
 
     Calls and results without an id or a conversation are left out.  Of calls or results that repeat an
-    id in a conversation, the earliest counts.  A result that comes before its call is not linked.  Tables
+    id in a conversation, one of the earliest turn counts.  A result that comes before its call is not linked.  Tables
     of the run are written to ``folder``, which must be new and shared by the cluster.
     """
-    spark = calls.sparkSession
     keys = ["conv_id", "call_id"]
     whole = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
-    first = (calls.where(whole).groupBy(*keys).agg(F.min(F.struct("turn", "name", "arguments")).alias("call"))
-                  .select(*keys, "call.*")
-                  .withColumn("needs", F.array_distinct(F.regexp_extract_all(
-                      F.coalesce("arguments", F.lit("")), F.lit(r'\{\s*"\$result"\s*:\s*"([^"]+)"\s*\}')))))
-    first.write.parquet(f"{folder}/calls")
-    first = spark.read.parquet(f"{folder}/calls")
-    answers = (results.where(whole).groupBy(*keys).agg(F.min(F.struct("turn", "content")).alias("result"))
-                      .withColumn("result_turn", F.col("result.turn")))
+    # The hash settles ties in the same way for the order, which needs no texts, and for the calls.
+    calls = calls.where(whole).select(*keys, "turn", F.xxhash64("name", "arguments").alias("version"), "name", "arguments")
+    needs = F.array_distinct(F.regexp_extract_all(F.coalesce("arguments", F.lit("")),
+                                                  F.lit(r'\{\s*"\$result"\s*:\s*"([^"]+)"\s*\}')))
+    order = _order(calls.groupBy(*keys).agg(F.min(F.struct("turn", "version", needs.alias("needs"))).alias("call"))
+                        .select(*keys, "call.turn", "call.needs"), folder)
+    both = calls.select(*keys, F.struct("turn", "version", "name", "arguments").alias("call")).unionByName(
+        results.where(whole).select(*keys, F.struct("turn", "content").alias("result")), allowMissingColumns=True)
     fields = schemas.where("name is not null").groupBy("name").agg(F.min("fields").alias("fields"))
-
-    linked = (first.join(answers.hint("shuffle_hash"), keys, "left").join(_steps(first, folder), keys, "left")
-                   .join(fields, "name", "left"))
+    linked = (both.groupBy(*keys).agg(F.min("call").alias("call"), F.min("result").alias("result")).where("call is not null")
+                  .select(*keys, "call.turn", "call.name", "call.arguments", "result", F.col("result.turn").alias("result_turn"))
+                  .join(order, keys, "left").join(fields, "name", "left")
+                  .withColumn("ready", F.greatest("turn", "ready"))
+                  .withColumn("step", F.when(F.col("waits"), F.col("step")).otherwise(0)))
     in_time = F.col("result_turn") >= F.col("turn")
     arguments = F.coalesce(F.to_json(F.try_parse_json("arguments")), F.to_json(F.struct("arguments")))
     linked = (linked.withColumn("problems", _problems(F.col("arguments"), F.col("fields")))
@@ -98,4 +122,4 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame, fo
                                                                    "$.x", "variant")), F.lit("null"))
     json = F.concat(F.lit('{"arguments":'), "arguments", F.lit(',"id":'), quoted("call_id"), F.lit(',"name":'), quoted("name"),
                     F.lit(',"result":'), quoted("result"), F.lit("}"))
-    return linked.select("conv_id", "call_id", "turn", "step", "name", "linked", "problems", json.alias("json"))
+    return linked.select("conv_id", "call_id", "turn", "ready", "step", "name", "linked", "problems", json.alias("json"))

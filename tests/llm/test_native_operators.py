@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 
 import numpy as np
@@ -77,6 +78,22 @@ def test_tool_calls_are_linked_ordered_and_validated(spark):
         "f": ["unknown z"], "g": ["unknown z"]}
 
 
+def test_calls_that_wait_for_later_turns_come_after_them(spark):
+    # Made-up calls: a long row of backward references, one forward reference, and one overtaken call.
+    waits = {f"k{i}": (i, [f"k{i - 1}"] if i else []) for i in range(40)}
+    waits |= {"x": (3, ["k20"]), "y": (5, ["x"]), "z": (30, ["y", "k2"]), "self": (1, ["self"]), "lost": (2, ["nobody"]), "none": (None, ["k1"])}
+    calls = [("c", turn, k, "t", json.dumps({str(i): {"$result": n} for i, n in enumerate(needs)})) for k, (turn, needs) in waits.items()]
+    got = link_tool_calls(spark.createDataFrame(calls, "conv_id string, turn int, call_id string, name string, arguments string"),
+                          spark.createDataFrame([], "conv_id string, turn int, call_id string, content string"),
+                          spark.createDataFrame([], "name string, fields array<struct<name:string,type:string,required:boolean>>"),
+                          run_folder(spark, "test"))
+    rows = {r["call_id"]: r for r in got.collect()}
+    assert rows.keys() == waits.keys() and [k for k, r in rows.items() if r["step"] is None] == ["self"]
+    assert (rows["x"]["ready"], rows["y"]["ready"], rows["z"]["ready"]) == (20, 20, 30)
+    place = lambda k: (rows[k]["ready"], rows[k]["step"] or 0, rows[k]["turn"] or 0)
+    assert all(place(n) < place(k) for k, (_, needs) in waits.items() for n in needs if n in waits and n != k)
+
+
 def test_neighbours_equal_brute_force(spark):
     random = np.random.default_rng(3)
     vectors = random.normal(size=(300, 8)).astype("float32").round(1)
