@@ -201,7 +201,7 @@ class _Search:
     def written(self, df: DataFrame, name: str) -> DataFrame:
         path = f"{self.folder}/{name}"
         df.write.parquet(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def plausible(self, pairs: DataFrame, name: str) -> DataFrame:
         """Pairs that their registers do not rule out."""
@@ -305,10 +305,11 @@ def near_duplicates(docs: DataFrame, folder: str, *, doc_id: str = "doc_id", tex
                 .select("best.a", "best.b").distinct())
     links = run.confirmed(best, sets, "links-best")
     labels = run.labelled(links, "labels-best")
-    links = links.union(run.confirmed(run.apart(near, labels), sets, "links-apart"))
-    labels = run.labelled(links, "labels-apart")
+    # From here on a node's root stands for all links that led to it.
+    known = lambda: labels.select(F.col("node").alias("a"), F.col("root").alias("b"))
+    labels = run.labelled(known().union(run.confirmed(run.apart(near, labels), sets, "links-apart")), "labels-apart")
     clusters = run.labelled(near, "clusters")
-    links = links.union(run.inside(clusters, labels, sets, "links-inside"))
+    links = known().union(run.inside(clusters, labels, sets, "links-inside"))
     rest = run.plausible(run.between(clusters), "near-rest")
     if not rest.isEmpty():
         links = links.union(run.confirmed(rest, run.full_sets(rest, "sets-rest"), "links-rest"))
