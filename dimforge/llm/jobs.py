@@ -16,6 +16,7 @@ from dimforge.llm.neighbours import nearest
 from dimforge.llm.packing import pack
 from dimforge.llm.personal_data import all_spans, find_personal_data, written_spans
 from dimforge.llm.repeated_passages import repeated_passages
+from dimforge.llm.token_codec import with_decoded, with_token_ids
 from dimforge.llm.token_counts import with_token_counts
 from dimforge.session import read_table, run_folder
 
@@ -50,6 +51,16 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizers: str | None = No
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
 
 
+def token_round_trip(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Fingerprints of every document's token ids and of the text that they give back."""
+    ranks = (Path(tokenizers or os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.tiktoken").read_text(encoding="ascii")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    coded = with_decoded(with_token_ids(docs, ranks).drop("text"), ranks)
+    return coded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Every document's tokens laid out in training sequences of at most 1024."""
     return pack(read_table(spark, data_dir, "documents"), tokenizer_definition(tokenizers), run_folder(spark, "packing"))
