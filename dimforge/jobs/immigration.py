@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.operators import loads, quality
+from dimforge.operators.releases import Release, TableStore
 from dimforge.plans import arrivals as arrival_joins
 from dimforge.plans import immigration
 from dimforge.session import read_table, run_folder
@@ -196,3 +199,35 @@ def profile_root(spark: SparkSession, root: str) -> DataFrame:
     if empty:
         raise quality.QualityCheckFailed(f"empty tables: {', '.join(sorted(empty))}")
     return fixed
+
+
+# Month by month ------------------------------------------------------------------
+
+#: Tables that a monthly file refreshes, how their rows are made, and their generated id.
+MONTHLY_TABLES = {
+    "immigration_fact": (immigration.immigration_fact, "immigration_id"),
+    "immigration_airline_dim": (immigration.immigration_airline_dim, "immigration_airline_id"),
+    "immigration_personal_dim": (immigration.immigration_personal_dim, "immi_personal_id"),
+}
+
+
+def refresh_month(store: TableStore, arrivals: DataFrame, source_file: str) -> Release:
+    """Replace what the stored tables hold from one monthly file by the rows of its new delivery.
+
+    All three tables change together, and other months stay as they are, ids included.  A delivery that
+    yields no rows empties its month.
+    """
+    def write(table: str):
+        build, number = MONTHLY_TABLES[table]
+        written = store.write_part(build(arrivals).withColumn("source_file", F.lit(source_file)), table, source_file)
+        largest = store.spark.read.parquet(written.path).agg(F.max(number)).first()[0]
+        return table, source_file, written, 0 if largest is None else largest + 1
+
+    with ThreadPoolExecutor(len(MONTHLY_TABLES)) as pool:
+        parts = list(pool.map(write, MONTHLY_TABLES))
+    return store.publish(lambda release: reduce(lambda r, part: r.with_numbered_part(*part), parts, release))
+
+
+def monthly_table(release: Release, table: str = "immigration_fact") -> DataFrame:
+    """A stored monthly table with ids that are unique over all months."""
+    return release.read_numbered(table, MONTHLY_TABLES[table][1])

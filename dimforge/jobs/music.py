@@ -220,47 +220,6 @@ def music_warehouse_load(spark: SparkSession, data_dir: str, database: str = "mu
     return quality.row_counts({t: spark.table(q(t)) for t in WAREHOUSE_TABLES})
 
 
-def music_row_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the star with per-file conflict rules, applied as set operations.
-
-    Song and log files apply in path order: a song or artist is inserted only
-    if absent (the first file wins), a user's level follows the newest play,
-    time rows are inserted if absent, and every play gets one fact row
-    numbered in event order.  Applying the rules to all files at once gives
-    the same tables as committing file by file, without a loop over files.
-    """
-    output = output or run_folder(spark, "music_row_load")
-    log_df, songs_df = _inputs(spark, data_dir)
-    empty = {
-        "songs": spark.createDataFrame([], WAREHOUSE_TABLES["songs"]),
-        "artists": spark.createDataFrame([], WAREHOUSE_TABLES["artists"]),
-        "users": spark.createDataFrame([], WAREHOUSE_TABLES["users"]),
-        "time": spark.createDataFrame([], WAREHOUSE_TABLES["time"]),
-    }
-    song_rows = songs_df.where(F.col("song_id").isNotNull()).select(*music.SONG_COLUMNS, "source_file")
-    artist_rows = songs_df.where(F.col("artist_id").isNotNull()).select(
-        "artist_id", F.col("artist_name").alias("name"), F.col("artist_location").alias("location"),
-        F.col("artist_latitude").alias("latitude"), F.col("artist_longitude").alias("longitude"), "source_file")
-    plays = music.plays(log_df)
-    user_rows = (plays.withColumn("user_id", F.col("userId").try_cast("int")).where(F.col("user_id").isNotNull())
-                      .select("user_id", F.col("firstName").alias("first_name"), F.col("lastName").alias("last_name"),
-                              "gender", "level", *music.EVENT_ORDER))
-    time_rows = music.time_dim(log_df).withColumn("_o", F.col("start_time"))
-    tables = {
-        "songs": loads.insert_if_absent(empty["songs"], song_rows, "song_id", "source_file"),
-        "artists": loads.insert_if_absent(empty["artists"], artist_rows, "artist_id", "source_file"),
-        "users": loads.upsert_columns(empty["users"], user_rows, "user_id", ["level"], music.EVENT_ORDER),
-        "time": loads.insert_if_absent(empty["time"], time_rows, "start_time", "_o"),
-    }
-    paths = {}
-    for name, df in tables.items():
-        paths[name] = loads.write_parquet(df, f"{output}/{name}")
-    written = _read_back(spark, paths)
-    fact = music.number_plays(music.songplays_lookup_rows(plays, written["songs"], written["artists"]), 1)
-    paths["songplays"] = loads.write_parquet(fact, f"{output}/songplays")
-    return quality.row_counts(_read_back(spark, {t: paths[t] for t in STAR_TABLES}))
-
-
 def dimension_load_modes(spark: SparkSession, data_dir: str, location: str | None = None,
                          database: str = "music_modes") -> DataFrame:
     """Load the artist dimension twice more into a filled table, once per mode, and count."""
