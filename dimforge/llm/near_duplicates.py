@@ -8,8 +8,9 @@ about as often as their Jaccard similarity says.
 Documents with the same set are one class from the start.  Classes that agree in a whole band of
 registers meet in a bucket and are compared with the bucket's pivot, never all with all.  The
 likelihood of the registers' order, with both set sizes known, rules out hopeless pairs; every
-other pair is confirmed on the full sets.  Plausible pairs form clusters.  Where a cluster still
-holds several components, the members outside the main one meet the others in blocks.
+other pair is confirmed on the full sets.  All bands prefer the same pivots, so that near copies
+meet few of them.  Plausible pairs form clusters.  Where a cluster still holds several components,
+or a bucket several clusters, the members outside the main one meet the others in blocks.
 """
 
 from __future__ import annotations
@@ -155,15 +156,21 @@ def _confirm(percent: int):
     return run
 
 
+def _numbered(*columns: pa.ChunkedArray) -> list[np.ndarray]:
+    """The same number for the same bytes in all columns."""
+    numbers: dict[bytes, int] = {}
+    return [np.array([numbers.setdefault(x, len(numbers)) for x in column.to_pylist()]) for column in columns]
+
+
 def _link_across(percent: int):
     """Links from the members on the left to other components on the right, one for each component."""
     def run(few: pa.Table, others: pa.Table) -> pa.Table:
         links: list[tuple[bytes, bytes]] = []
         if len(few) and len(others):
             known, sizes = _sketches(others.column("sketch")), others.column("n").to_numpy().astype(float)
-            keys, roots = others.column("key").to_pylist(), np.array(others.column("root").to_pylist(), object)
-            members = others.column("members")
-            own = zip(few.column("key").to_pylist(), few.column("root").to_pylist(), _sketches(few.column("sketch")),
+            keys, members = others.column("key").to_pylist(), others.column("members")
+            own_roots, roots = _numbered(few.column("root"), others.column("root"))
+            own = zip(few.column("key").to_pylist(), own_roots.tolist(), _sketches(few.column("sketch")),
                       few.column("n").to_numpy().astype(float), few.column("members"))
             for key, root, sketch, size, content in own:
                 likely, keep = likely_similarity(sketch[None, :], known, np.full(len(sizes), size), sizes, percent / 100)
@@ -177,6 +184,23 @@ def _link_across(percent: int):
     return run
 
 
+def _plausible_across(similarity: float):
+    """Pairs of a member on the left and one of another part on the right that their registers do not rule out."""
+    def run(few: pa.Table, others: pa.Table) -> pa.Table:
+        pairs: list[tuple[bytes, bytes]] = []
+        if len(few) and len(others):
+            known, sizes = _sketches(others.column("sketch")), others.column("n").to_numpy().astype(float)
+            keys = others.column("key").to_pylist()
+            own_roots, roots = _numbered(few.column("root"), others.column("root"))
+            own = zip(few.column("key").to_pylist(), own_roots.tolist(), _sketches(few.column("sketch")),
+                      few.column("n").to_numpy().astype(float))
+            for key, root, sketch, size in own:
+                _, keep = likely_similarity(sketch[None, :], known, np.full(len(sizes), size), sizes, similarity)
+                pairs += [(min(key, keys[i]), max(key, keys[i])) for i in np.flatnonzero(keep & (roots != root)).tolist()]
+        return pa.table({"a": pa.array([x for x, _ in pairs], pa.binary()), "b": pa.array([y for _, y in pairs], pa.binary())})
+    return run
+
+
 class _Search:
     """The written tables of one run, and the steps that use them."""
 
@@ -194,7 +218,7 @@ class _Search:
                             lambda i: F.xxhash64(i, F.substring("sketch", i * width + 1, F.lit(width))))
         rows = self.classes.select("key", F.explode(bands).alias("band"))
         crowded = (rows.groupBy("band").agg(F.count("*").alias("members"),
-                                            F.min_by("key", F.xxhash64("key", "band")).alias("pivot"))
+                                            F.min_by("key", F.xxhash64("key")).alias("pivot"))
                        .where("members > 1"))
         self.buckets = self.written(rows.join(crowded, "band").select("band", "key", "pivot"), "buckets")
 
@@ -235,45 +259,46 @@ class _Search:
         return (pairs.join(root("a"), "a", "left").join(root("b"), "b", "left")
                      .where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).drop("root_a", "root_b"))
 
-    def inside(self, clusters: DataFrame, labels: DataFrame, sets: DataFrame, name: str) -> DataFrame:
-        """Links between the components of a cluster of plausible pairs.
+    def across(self, rows: DataFrame, group: str, least: int, more: list[DataFrame], run, name: str) -> DataFrame:
+        """Pairs that ``run`` finds between the parts of each group.
 
-        Members outside the cluster's main component meet all others in blocks of a bounded size.
+        ``rows`` hold a ``group``, a ``key`` and the ``root`` that names the key's part.  Members outside a group's
+        largest part meet all its members, in blocks of a bounded size, and no pair is a row before it is found.
+        Groups of fewer than ``least`` members are left out.  ``more`` are tables with further columns by ``key``.
         """
-        rows = (clusters.select(F.col("node").alias("key"), F.col("root").alias("cluster"))
-                        .join(labels.withColumnRenamed("node", "key"), "key", "left")
-                        .select("key", "cluster", F.coalesce("root", "key").alias("root")))
-        parts = rows.groupBy("cluster", "root").agg(F.count("*").alias("members"))
-        mixed = (parts.groupBy("cluster").agg(F.count("*").alias("parts"), F.sum("members").alias("all"),
-                                              F.max(F.struct("members", "root")).alias("main"))
-                      .where("parts > 1 and all > 2")
-                      .select("cluster", F.col("main.root").alias("main"),
+        parts = rows.groupBy(group, "root").agg(F.count("*").alias("members"))
+        mixed = (parts.groupBy(group).agg(F.count("*").alias("parts"), F.sum("members").alias("all"),
+                                          F.max(F.struct("members", "root")).alias("main"))
+                      .where((F.col("parts") > 1) & (F.col("all") >= least))
+                      .select(group, F.col("main.root").alias("main"),
                               F.ceil((F.col("all") - F.col("main.members")) / BLOCK).alias("lefts"),
                               F.ceil(F.col("all") / BLOCK).alias("rights")))
-        rows = rows.join(mixed, "cluster").join(self.classes.drop("id"), "key").join(sets, "key")
+        rows = rows.select(group, "key", "root").join(mixed, group)
+        for columns in (self.classes.drop("id"), *more):
+            rows = rows.join(columns, "key")
         rows = self.written(rows, f"{name}-rows")
         again = self.spark.read.parquet(f"{self.folder}/{name}-rows")  # a table cannot meet itself under one name
         block = lambda n: F.pmod(F.xxhash64("key"), F.col(n))
         every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
-        columns = ["cluster", "key", "root", "sketch", "n", "members"]
+        columns = [c for c in rows.columns if c not in ("main", "lefts", "rights")]
         few = rows.where("root != main").select(*columns, block("lefts").alias("left"), every("rights").alias("right"))
         others = again.select(*columns, every("lefts").alias("left"), block("rights").alias("right"))
-        keys = ["cluster", "left", "right"]
-        found = few.groupBy(*keys).cogroup(others.groupBy(*keys)).applyInArrow(_link_across(self.percent), "a binary, b binary")
-        return self.written(found, name)
-
-    def between(self, clusters: DataFrame) -> DataFrame:
-        """Pairs of a bucket that lie in different clusters and have not met through its pivot."""
-        rows = (self.buckets.join(clusters.withColumnRenamed("node", "key"), "key", "left")
-                    .select("band", "key", "pivot", F.coalesce("root", "key").alias("root")))
-        parts = rows.groupBy("band", "root").agg(F.count("*").alias("members"))
-        mixed = (parts.groupBy("band").agg(F.count("*").alias("parts"), F.sum("members").alias("all"),
-                                           F.max(F.struct("members", "root")).root.alias("main"))
-                      .where("parts > 1 and all > 2"))
-        rows = rows.join(mixed.select("band", "main"), "band").where("key != pivot")
-        few = rows.where("root != main").select("band", F.col("key").alias("x"), F.col("root").alias("root_x"))
-        return (rows.join(few, "band").where("root != root_x")
-                    .select(F.least("key", "x").alias("a"), F.greatest("key", "x").alias("b")).distinct())
+        keys = [group, "left", "right"]
+        found = few.groupBy(*keys).cogroup(others.groupBy(*keys)).applyInArrow(run, "a binary, b binary")
+        return self.written(found.distinct(), name)
+
+    def inside(self, clusters: DataFrame, labels: DataFrame, sets: DataFrame, name: str) -> DataFrame:
+        """Links between the components of a cluster of plausible pairs."""
+        rows = (clusters.select(F.col("node").alias("key"), F.col("root").alias("cluster"))
+                        .join(labels.withColumnRenamed("node", "key"), "key", "left")
+                        .select("key", "cluster", F.coalesce("root", "key").alias("root")))
+        return self.across(rows, "cluster", 3, [sets], _link_across(self.percent), name)
+
+    def between(self, clusters: DataFrame, name: str) -> DataFrame:
+        """Plausible pairs of a bucket that lie in different clusters and have not met through its pivot."""
+        rows = (self.buckets.where("key != pivot").join(clusters.withColumnRenamed("node", "key"), "key", "left")
+                    .select("band", "key", F.coalesce("root", "key").alias("root")))
+        return self.across(rows, "band", 2, [], _plausible_across(self.percent / 100), name)
 
     def with_components(self, labels: DataFrame) -> DataFrame:
         classes = (self.classes.select("key", "id").join(labels.withColumnRenamed("node", "key"), "key", "left")
@@ -310,7 +335,7 @@ def near_duplicates(docs: DataFrame, folder: str, *, doc_id: str = "doc_id", tex
     labels = run.labelled(known().union(run.confirmed(run.apart(near, labels), sets, "links-apart")), "labels-apart")
     clusters = run.labelled(near, "clusters")
     links = known().union(run.inside(clusters, labels, sets, "links-inside"))
-    rest = run.plausible(run.between(clusters), "near-rest")
+    rest = run.between(clusters, "near-rest")
     if not rest.isEmpty():
         links = links.union(run.confirmed(rest, run.full_sets(rest, "sets-rest"), "links-rest"))
     labels = run.labelled(links, "labels-rest")

@@ -11,6 +11,7 @@ Everything here is a column expression or a join; no Python runs in the tasks.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -35,15 +36,32 @@ KEY = r"^(?=.*[0-9])(?=.*[a-f])[0-9a-f]{32,}$"
 #: A trusted pattern has this many known values, and they are this part of all its values.
 SUPPORT, TRUST = 5, 0.8
 ROUNDS = 3
+#: Matches whose positions are summed up together.
+BLOCK = 128
 
 SPAN = "array<struct<start:bigint,rank:int,end:bigint,kind:string,value:string,before:string>>"
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _blocks(items: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of every block of consecutive items."""
+    numbers = F.sequence(F.lit(0), F.floor(F.greatest(F.size(items) - 1, F.lit(0)) / BLOCK).cast("int"))
+    return F.transform(numbers, lambda i: use(F.slice(items, i * BLOCK + 1, BLOCK)))
+
+
 def _matches(text: Column, pattern: str, kind: str, rank: int) -> Column:
-    """All matches of a pattern with their code point positions and the text just before them."""
+    """All matches of a pattern with their code point positions and the text just before them.
+
+    Each step of an ``aggregate`` copies what it has so far.  Positions are therefore summed up within blocks
+    of matches, then over the blocks.
+    """
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.split(text, pattern, -1)
-    pairs = F.arrays_zip(values.alias("value"), F.slice(gaps, 1, F.size(values)).alias("gap"))
+    nothing = F.lit(0).cast("bigint").alias("at")
 
     def add(done: Column, pair: Column) -> Column:
         start = done.at + F.length(pair["gap"])
@@ -52,8 +70,27 @@ def _matches(text: Column, pattern: str, kind: str, rank: int) -> Column:
                          pair["value"].alias("value"), F.right(pair["gap"], F.lit(40)).alias("before"))
         return F.struct(end.alias("at"), F.array_append(done.spans, found).alias("spans"))
 
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(SPAN).alias("spans"))
-    return F.aggregate(pairs, start, add, lambda done: done.spans)
+    def summed(pairs: Column) -> Column:
+        return _blocks(pairs, lambda block: F.aggregate(block, F.struct(nothing, F.array().cast(SPAN).alias("spans")), add))
+
+    def moved(blocks: Column) -> Column:
+        begins = F.aggregate(blocks, F.struct(nothing, F.array().cast("array<bigint>").alias("all")), lambda done, block: F.struct(
+            (done.at + block.at).alias("at"), F.array_append(done["all"], done.at).alias("all")), lambda done: done["all"])
+        return F.flatten(F.zip_with(blocks, begins, lambda block, begin: F.transform(block.spans, lambda s: F.struct(
+            (s.start + begin).alias("start"), s["rank"].alias("rank"), (s.end + begin).alias("end"), s.kind.alias("kind"),
+            s.value.alias("value"), s.before.alias("before")))))
+
+    pairs = F.arrays_zip(values.alias("value"), F.slice(gaps, 1, F.size(values)).alias("gap"))
+    return _with(_with(pairs, summed), moved)
+
+
+def _outside(others: Column, spans: Column) -> Column:
+    """Those of ``others`` that overlap none of ``spans``."""
+    meets = lambda one, other: (one.start < other.end) & (other.start < one.end)
+    blocks = _with(spans, lambda all_: _blocks(all_, lambda block: F.struct(
+        F.array_min(block.start).alias("start"), F.array_max(block.end).alias("end"), block.alias("spans"))))
+    return _with(blocks, lambda found: F.filter(others, lambda o: ~F.exists(
+        found, lambda block: F.coalesce(meets(block, o), F.lit(False)) & F.exists(block.spans, lambda span: meets(span, o)))))
 
 
 def _luhn(digits: Column) -> Column:
@@ -109,8 +146,7 @@ def find_personal_data(docs: DataFrame, folder: str, *, text: str = "text", supp
     value = F.coalesce(F.col(text), F.lit(""))
     others = F.when(value.rlike("[0-9]"), _matches(value, IDENTIFIER, "", 9)).otherwise(F.array().cast(SPAN))
     found = docs.select(*kept, formatted(value).alias("base_spans"), others.alias("_others"))
-    outside = F.filter("_others", lambda o: ~F.exists("base_spans", lambda b: (b.start < o.end) & (o.start < b.end)))
-    found = found.withColumn("_others", outside).withColumn("_row", F.monotonically_increasing_id())
+    found = found.withColumn("_others", _outside(F.col("_others"), F.col("base_spans"))).withColumn("_row", F.monotonically_increasing_id())
     found.write.parquet(f"{folder}/found")
     found = spark.read.parquet(f"{folder}/found")
 
@@ -147,18 +183,27 @@ def written_spans(spans: Column) -> Column:
 
 
 def redacted(text: Column, spans: Column) -> Column:
-    """The text with ``[KIND]`` in place of every span; spans that overlap become one."""
-    def add(done: Column, span: Column) -> Column:
-        new = span.start >= done.at
-        piece = F.concat(F.substring(text, done.at.cast("int") + 1, (span.start - done.at).cast("int")),
-                         F.lit("["), F.upper(span.kind), F.lit("]"))
-        return F.struct(F.greatest(done.at, span.end).alias("at"),
-                        F.when(new, F.array_append(done.parts, piece)).otherwise(done.parts).alias("parts"))
-
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<string>").alias("parts"))
-    whole = F.aggregate(spans, start, add, lambda done: F.concat(
-        F.concat_ws("", done.parts), F.substring(text, done.at.cast("int") + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, whole).otherwise(text)
+    """The text with ``[KIND]`` in place of every span; spans that overlap become one.  Spans come in the order of their starts."""
+    part = lambda whole, begin, end: F.substring(whole, (begin + 1).cast("int"), (end - begin).cast("int"))
+    zero = F.lit(0).cast("bigint")
+
+    def replaced(own: Column, begin: Column, block: Column) -> Column:
+        """A block's spans, in ``own``, the text from ``begin`` to where the block ends."""
+        def add(done: Column, span: Column) -> Column:
+            piece = F.concat(part(own, done.at - begin, span.start - begin), F.lit("["), F.upper(span.kind), F.lit("]"))
+            return F.struct(F.greatest(done.at, span.end).alias("at"),
+                            F.when(span.start >= done.at, F.concat(done.text, piece)).otherwise(done.text).alias("text"))
+        return F.aggregate(block, F.struct(begin.alias("at"), F.lit("").alias("text")), add, lambda done: done.text)
+
+    def joined(blocks: Column) -> Column:
+        ends = F.transform(blocks, lambda block: F.array_max(block.end))
+        reached = F.aggregate(ends, F.array(zero), lambda done, end: F.array_append(done, F.greatest(F.element_at(done, -1), end)))
+        texts = lambda begins: F.zip_with(blocks, F.slice(begins, 1, F.size(blocks)), lambda block, begin: _with(
+            part(text, begin, F.greatest(begin, F.array_max(block.end))), lambda own: replaced(own, begin, block)))
+        rest = lambda begins: part(text, F.element_at(begins, -1), F.length(text))
+        return _with(reached, lambda begins: F.concat(F.array_join(texts(begins), ""), rest(begins)))
+
+    return F.when(F.size(spans) > 0, _with(_with(spans, lambda all_: _blocks(all_, lambda block: block)), joined)).otherwise(text)
 
 
 def all_spans(*columns: str) -> Column:

@@ -116,3 +116,15 @@ def test_components_of_chains_and_stars(spark):
     links = [(i + 1, i) for i in range(20)] + [(100, k) for k in range(101, 110)] + [(200, 200)]
     got = connected_components(spark.createDataFrame(links, "a long, b long"), run_folder(spark, "test"))
     assert dict(map(tuple, got.collect())) == {**{i: 0 for i in range(21)}, **{i: 100 for i in range(100, 110)}}
+
+
+def test_a_text_of_many_addresses_and_identifiers(spark):
+    """Made-up log lines; work has to grow with their number, not with its square."""
+    count = 20_000
+    text = " ".join(f"10.{i % 250}.{i // 250}.7 user{i:08d}" for i in range(count))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    found = find_personal_data(docs, run_folder(spark, "test"))
+    row = found.select("base_spans", redacted(F.col("text"), F.col("base_spans")).alias("clean")).first()
+    plain = list(re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text))
+    assert [(s.start, s.end) for s in row.base_spans if s.kind == "ip"] == [m.span() for m in plain]
+    assert len(row.base_spans) == count and row.clean == re.sub(r"10(\.[0-9]+){3}", "[IP]", text)

@@ -170,3 +170,21 @@ def test_token_counts_and_packing_equal_the_library(spark, docs, definition):
             assert offset == end
             end += length
         assert end <= 1024
+
+
+def test_a_large_group_of_near_copies_meets_in_few_pairs(spark):
+    """Every copy is linked with some others, no copy with all, and pairs grow with the group and not with its square."""
+    base = sentence(11, 150).split()
+    rows = [(i, " ".join(f"own{i}" if k == i % 150 or k == (i * 7 + 3) % 150 else w for k, w in enumerate(base))) for i in range(600)]
+    folder = run_folder(spark, "near")
+    found = near_duplicates(spark.createDataFrame(rows, SCHEMA).repartition(4), folder, shingle=2, percent=80)
+    assert {r.component_id for r in found.collect()} == {0}
+    assert spark.read.parquet(f"{folder}/near").count() < 6 * len(rows)
+
+
+def test_a_bucket_of_several_clusters_finds_links_between_them(spark):
+    """Links that no pivot shows: chains in which only neighbours are alike."""
+    words_of = lambda chain, step: [f"c{chain}w{k}" for k in range(step * 8, step * 8 + 160)]
+    rows = [(chain * 100 + step, " ".join(words_of(chain, step))) for chain in range(3) for step in range(25)]
+    found = near_duplicates(spark.createDataFrame(rows, SCHEMA).repartition(4), run_folder(spark, "near"), shingle=2, percent=80)
+    assert {r.id: r.component_id for r in found.collect()} == {i: i // 100 * 100 for i, _ in rows}
