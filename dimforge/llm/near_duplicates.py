@@ -253,12 +253,6 @@ class _Search:
     def labelled(self, links: DataFrame, name: str) -> DataFrame:
         return self.written(connected_components(links, f"{self.folder}/{name}-rounds"), name)
 
-    def apart(self, pairs: DataFrame, labels: DataFrame) -> DataFrame:
-        """Pairs whose ends are not in one component yet."""
-        root = lambda s: labels.select(F.col("node").alias(s), F.col("root").alias(f"root_{s}"))
-        return (pairs.join(root("a"), "a", "left").join(root("b"), "b", "left")
-                     .where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).drop("root_a", "root_b"))
-
     def across(self, rows: DataFrame, group: str, least: int, more: list[DataFrame], run, name: str) -> DataFrame:
         """Pairs that ``run`` finds between the parts of each group.
 
@@ -325,16 +319,11 @@ def near_duplicates(docs: DataFrame, folder: str, *, doc_id: str = "doc_id", tex
                 .select(F.least("key", "pivot").alias("a"), F.greatest("key", "pivot").alias("b")).distinct())
     near = run.plausible(pairs, "near")
     sets = run.full_sets(near, "sets")
-    ends = near.select(F.col("a").alias("key"), "a", "b", "likely").union(near.select("b", "a", "b", "likely"))
-    best = (ends.groupBy("key").agg(F.max(F.struct("likely", "a", "b")).alias("best"))
-                .select("best.a", "best.b").distinct())
-    links = run.confirmed(best, sets, "links-best")
-    labels = run.labelled(links, "labels-best")
-    # From here on a node's root stands for all links that led to it.
-    known = lambda: labels.select(F.col("node").alias("a"), F.col("root").alias("b"))
-    labels = run.labelled(known().union(run.confirmed(run.apart(near, labels), sets, "links-apart")), "labels-apart")
+    labels = run.labelled(run.confirmed(near, sets, "links-near"), "labels-near")
     clusters = run.labelled(near, "clusters")
-    links = known().union(run.inside(clusters, labels, sets, "links-inside"))
+    # From here on a node's root stands for all links that led to it.
+    known = labels.select(F.col("node").alias("a"), F.col("root").alias("b"))
+    links = known.union(run.inside(clusters, labels, sets, "links-inside"))
     rest = run.between(clusters, "near-rest")
     if not rest.isEmpty():
         links = links.union(run.confirmed(rest, run.full_sets(rest, "sets-rest"), "links-rest"))
