@@ -265,3 +265,30 @@ def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_songs_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.unmatched_songs_report(_log(spark, data_dir), _songs(spark, data_dir))
+
+
+def listener_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.listener_retention(_log(spark, data_dir))
+
+
+def listener_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.listener_review(_log(spark, data_dir))
+
+
+def songs_played_together(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    return activity.songs_played_together(_log(spark, data_dir), k)
+
+
+def visitors_present_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return arrivals.visitors_present_by_day(_arrivals(spark, data_dir))
+
+
+def arrivals_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+    return arrivals.arrivals_enriched(_arrivals(spark, data_dir), country_labels(spark, data_dir), port_labels(spark, data_dir),
+                                      state_labels(spark, data_dir), travel_mode_labels(spark, data_dir))
+
+
+def port_city_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    ports = label_entries(spark, data_dir).where(f"block = '{label_source.PORT_BLOCK}'")
+    return arrivals.port_city_profile(_arrivals(spark, data_dir), ports, read_table(spark, data_dir, "city_demographics"),
+                                      read_table(spark, data_dir, "airport_codes"))

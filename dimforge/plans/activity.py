@@ -161,3 +161,66 @@ def unmatched_songs_report(log: DataFrame, songs: DataFrame) -> DataFrame:
     pairs = known(pairs, "titled", title=title)
     reason = F.when(F.col("same"), "length").when(F.col("alike"), "spelling").when(F.col("titled"), "artist").otherwise("absent")
     return pairs.select("song", "artist", "plays", "unmatched_plays", reason.alias("reason"))
+
+
+def listener_retention(log: DataFrame) -> DataFrame:
+    """Per week of first play, how many of its listeners played in each week since, weeks without any included."""
+    week = F.to_date(F.date_trunc("week", from_epoch_millis("ts")))
+    active = plays(log).where(F.col("userId") != F.lit("")).select("userId", week.alias("week")).distinct()
+    first = active.groupBy("userId").agg(F.min("week").alias("cohort_week"))
+    counts = active.join(first, "userId").groupBy("cohort_week", "week").agg(F.count("*").alias("listeners"))
+    sizes = counts.where("week = cohort_week").select("cohort_week", F.col("listeners").alias("cohort_size"))
+    weeks = F.explode(F.sequence("cohort_week", "last", F.expr("interval 7 days")))
+    grid = sizes.crossJoin(counts.agg(F.max("week").alias("last"))).select("cohort_week", "cohort_size", weeks.alias("week"))
+    return grid.join(counts, ["cohort_week", "week"], "left").select(
+        "cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_number"), "cohort_size",
+        F.coalesce("listeners", F.lit(0)).cast("long").alias("listeners"))
+
+
+def listener_review(log: DataFrame) -> DataFrame:
+    """Each listener's plays, minutes, favourite artist and song, and longest run of days with music.
+
+    Ties go to the smallest text, and to the earliest run.  Seconds are summed as decimals, so that the order
+    in which rows are read does not show.
+    """
+    events = plays(distinct_events(log)).withColumn("user_id", user_id("userId")).where("user_id is not null")
+    # Counted per song first: everything else follows from far fewer rows.
+    songs = events.groupBy("user_id", "song", "artist", F.to_date(from_epoch_millis("ts")).alias("day")).agg(
+        F.count("*").alias("plays"), F.sum(F.col("length").cast("decimal(28,9)")).alias("seconds"))
+    totals = songs.groupBy("user_id").agg(F.sum("plays").alias("plays"), (F.coalesce(F.sum("seconds").cast("double"), F.lit(0.0)) / 60).alias("minutes"))
+
+    def favourite(*names: str) -> DataFrame:
+        counted = songs.dropna(subset=list(names)).groupBy("user_id", *names).agg((-F.sum("plays")).alias("fewer"))
+        return counted.groupBy("user_id").agg(F.min(F.struct("fewer", *names)).alias("top"))
+
+    artist = favourite("artist").select("user_id", F.col("top.artist").alias("top_artist"))
+    song = favourite("song", "artist").select("user_id", F.col("top.song").alias("top_song"), F.col("top.artist").alias("top_song_artist"))
+    place = F.row_number().over(Window.partitionBy("user_id").orderBy("day"))
+    runs = (songs.select("user_id", "day").distinct().withColumn("run", F.date_sub("day", place)).groupBy("user_id", "run")
+                 .agg(F.count("*").cast("int").alias("days"), F.min("day").alias("start")))
+    streak = runs.groupBy("user_id").agg(F.min(F.struct((-F.col("days")).alias("fewer"), "start", "days")).alias("best"))
+    return totals.join(artist, "user_id", "left").join(song, "user_id", "left").join(streak, "user_id").select(
+        "user_id", "plays", "minutes", "top_artist", "top_song", "top_song_artist",
+        F.col("best.days").alias("streak_days"), F.col("best.start").alias("streak_start"))
+
+
+#: Songs of a session that one task pairs with all others of it.
+SESSION_BLOCK = 256
+
+
+def songs_played_together(log: DataFrame, k: int = 10) -> DataFrame:
+    """For each song, the ``k`` others that share the most listening sessions with it.
+
+    A long session is cut into blocks of songs, each of which meets the whole session in a task of its own.
+    """
+    played = plays(log).select(F.col("sessionId").alias("session"), F.struct("song", "artist").alias("one")).where(
+        "one.song is not null and one.artist is not null").distinct()
+    sizes = played.groupBy("session").agg(F.ceil(F.count("*") / SESSION_BLOCK).cast("int").alias("blocks"))
+    sized = played.join(sizes, "session")
+    some = sized.select("session", "one", F.pmod(F.xxhash64("one"), F.col("blocks")).cast("int").alias("block"))
+    every = sized.select("session", F.col("one").alias("other"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    shared = some.join(every, ["session", "block"]).where("one < other").groupBy("one", "other").agg(F.count("*").alias("sessions"))
+    both = shared.union(shared.select("other", "one", "sessions"))
+    rank = F.row_number().over(Window.partitionBy("one").orderBy(F.desc("sessions"), "other"))
+    return both.withColumn("rank", rank).where(F.col("rank") <= k).select(
+        "one.song", "one.artist", "rank", F.col("other.song").alias("other_song"), F.col("other.artist").alias("other_artist"), "sessions")

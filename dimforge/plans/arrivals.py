@@ -8,10 +8,10 @@ runtime size is known to be small and splits skewed partitions otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimforge.functions import from_sas_days, parse_date
+from dimforge.functions import encode, from_sas_days, parse_date, strip_space
 from dimforge.plans.immigration import FACT_COLUMNS, one_per_code
 
 # Rank error allowed to the stay-length quantile sketch is 1 / QUANTILE_ACCURACY of the group.
@@ -143,3 +143,62 @@ def location_population_join(temperature_cities: DataFrame, population: DataFram
     joined = temperature_cities.join(p, temperature_cities["city"] == p["p_city"])
     return joined.select("city", "latitude", "longitude", "idx", "state_code", "male_pop", "female_pop",
                          "num_vetarans", "foreign_born", "median_age", "avg_household_size").distinct()
+
+
+def visitors_present_by_day(arrivals: DataFrame) -> DataFrame:
+    """Per state and day: visitors who arrive, leave and are present, and those present without a departure date.
+
+    Days run from the first to the last arrival of any state.  Records that depart before they arrive are left out.
+    """
+    stays = distinct_records(arrivals, ["i94addr", "arrdate", "depdate"]).select(F.col("i94addr").alias("state_code"), from_sas_days("arrdate").alias("arrive"),
+                                       from_sas_days("depdate").alias("depart")).where("depart is null or depart >= arrive")
+    zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    counts = ["arrivals", "departures", "no_departure"]
+    event = lambda day, *values: F.struct(day.alias("day"), *[v.alias(c) for c, v in zip(counts, values)])
+    came = event(F.col("arrive"), one, zero, F.col("depart").isNull().cast("long"))
+    events = stays.select("state_code", F.explode(F.array(came, event(F.col("depart"), zero, one, zero))).alias("e")).select("state_code", "e.*")
+    span = stays.agg(F.min("arrive").alias("first"), F.max("arrive").alias("last"))
+    days = stays.select("state_code").distinct().crossJoin(span.select(F.explode(F.sequence("first", "last")).alias("day")))
+    # A row of zeros for every state and day takes the place of a join, which would lose the state that is null.
+    summed = (events.groupBy("state_code", "day").agg(*[F.sum(c).alias(c) for c in counts])
+                    .withColumn("asked", F.lit(False)).union(days.select("state_code", "day", zero, zero, zero, F.lit(True)))
+                    .groupBy("state_code", "day").agg(*[F.sum(c).alias(c) for c in counts], F.max("asked").alias("asked")).where("asked"))
+    so_far = Window.partitionBy("state_code").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    present = F.sum(F.col("arrivals") - F.col("departures")).over(so_far) + F.col("departures")
+    return summed.select("state_code", "day", "arrivals", "departures", present.alias("present"),
+                         F.sum("no_departure").over(so_far).alias("no_departure"))
+
+
+VISA_NAMES = {1: "Business", 2: "Pleasure", 3: "Student"}
+
+
+def arrivals_enriched(arrivals: DataFrame, countries: DataFrame, ports: DataFrame, states: DataFrame, modes: DataFrame) -> DataFrame:
+    """One row per arrival record with its codes spelled out; a code without a label gives null."""
+    rows = arrivals.dropDuplicates(RECORD_KEY)
+    labels = {"citizenship": (countries, "code", "country", "i94cit"), "residence": (countries, "code", "country", "i94res"),
+              "port_city": (ports, "abbr_code", "city", "i94port"), "state": (states, "abbr_code", "state", "i94addr"),
+              "travel_mode": (modes, "code", "mode", "i94mode")}
+    for name, (table, code, label, source) in labels.items():
+        table = one_per_code(table, code).select(F.col(code).cast(rows.schema[source].dataType).alias(f"_{name}"), F.col(label).alias(name))
+        rows = rows.join(table, F.col(source) == F.col(f"_{name}"), "left").drop(f"_{name}")
+    return rows.select(
+        F.col("cicid").cast("long").alias("cic_id"), "source_file", from_sas_days("arrdate").alias("arrival_date"),
+        from_sas_days("depdate").alias("departure_date"), *labels, encode(F.col("i94visa"), {float(c): n for c, n in VISA_NAMES.items()}).alias("visa_category"),
+        F.col("visatype").alias("visa_type"), "airline", F.col("fltno").alias("flight_number"), "gender", F.col("i94bir").try_cast("int").alias("age"))
+
+
+def port_city_profile(arrivals: DataFrame, ports: DataFrame, demographics: DataFrame, airports: DataFrame) -> DataFrame:
+    """Each port with its arrivals, and the residents and airports of its city; ``ports`` hold a ``code`` and a ``label``."""
+    comma = F.contains("label", F.lit(","))
+    named = one_per_code(ports.select("code", "label"), "code").select(
+        F.col("code").alias("abbr_code"), F.upper(strip_space(F.substring_index("label", ",", 1))).alias("city"),
+        F.when(comma, F.upper(strip_space(F.substring_index("label", ",", -1)))).alias("state_code"))
+    counted = distinct_records(arrivals, ["i94port"]).groupBy(F.col("i94port").alias("abbr_code")).agg(F.count("*").alias("arrivals"))
+    whole = lambda c: F.max(F.trim(c).try_cast("bigint"))
+    people = demographics.groupBy(F.upper("City").alias("city"), F.upper("StateCode").alias("state_code")).agg(
+        whole("TotalPopulation").alias("population"), whole("ForeignBorn").alias("foreign_born"))
+    fields = airports.where(F.col("iso_region").startswith("US-")).groupBy(
+        F.upper("municipality").alias("city"), F.upper(F.substring("iso_region", 4, 100)).alias("state_code")).agg(F.count("*").alias("airports"))
+    found = named.join(counted, "abbr_code", "left").join(people, ["city", "state_code"], "left").join(fields, ["city", "state_code"], "left")
+    return found.select("abbr_code", "city", "state_code", F.coalesce("arrivals", F.lit(0)).cast("long").alias("arrivals"),
+                        "population", "foreign_born", F.coalesce("airports", F.lit(0)).cast("long").alias("airports"))
