@@ -138,15 +138,15 @@ def star_sql_report(spark: SparkSession, data_dir: str, query: str = ARTISTS_BY_
     return files.sql_over_views(spark, query, **_read_back(spark, {t: paths[t] for t in STAR_TABLES}))
 
 
-def stage_song_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every song file at any depth below ``root``, read with the declared schema and staged.
+def stage_song_files(spark: SparkSession, root: str, output: str) -> DataFrame:
+    """Replace the staging table at ``output`` with every song file at any depth below ``root``.
 
     Text that is empty or white space becomes null; each row keeps the path it
     came from (the file's own ``source_file`` field when present).
     """
     songs_df = files.scan_json_schema(spark, root, SONG_FILE_SCHEMA)
     songs_df = songs_df.withColumn("source_file", F.coalesce("source_file", F.col("_metadata.file_path")))
-    return music.stage_songs(songs_df)
+    return spark.read.parquet(loads.write_parquet(music.stage_songs(songs_df), output))
 
 
 def music_lake_build(spark: SparkSession, song_files: str, log_files: str, output: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dimforge.operators.loads import write_partitioned
+from dimforge.operators.loads import write_parquet, write_partitioned
 from dimforge.plans import activity, arrivals, immigration, listening, music
 from dimforge.session import read_table, run_folder
 from dimforge.sources import labels as label_source
@@ -64,8 +64,10 @@ def songplays_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return music.songplays_lookup(_log(spark, data_dir), _songs(spark, data_dir))
 
 
-def stage_events_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    return music.stage_events(_log(spark, data_dir))
+def stage_events_json(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Replace the staging table of log events, and return it as stored."""
+    output = output or run_folder(spark, "stage_events_json")
+    return spark.read.parquet(write_parquet(music.stage_events(_log(spark, data_dir)), output))
 
 
 # Listening analytics --------------------------------------------------------
