@@ -93,8 +93,11 @@ def write_model(spark: SparkSession, data_dir: str, output: str) -> dict[str, Da
 
 def read_model(spark: SparkSession, output: str, definitions: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Written tables read back, columns in their defining order (partition columns move last on disk)."""
-    return {name: spark.read.parquet(table_path(output, name)).select(*df.columns)
-            for name, df in definitions.items()}
+    def read(name: str, df: DataFrame) -> DataFrame:
+        path, by = table_path(output, name), TABLES[name][1]
+        return loads.read_partitioned(spark, path, df.schema, by) if by else spark.read.parquet(path).select(*df.columns)
+
+    return {name: read(name, df) for name, df in definitions.items()}
 
 
 def quality_report(spark: SparkSession, output: str, definitions: dict[str, DataFrame]) -> DataFrame:

@@ -181,7 +181,8 @@ LAKE_SCHEMAS = {
 
 def read_lake(spark: SparkSession, output: str) -> dict[str, DataFrame]:
     """The lake tables read back with declared schemas (partition values keep their types)."""
-    return {t: spark.read.schema(s).parquet(f"{output}/{t}") for t, s in LAKE_SCHEMAS.items()}
+    return {t: loads.read_partitioned(spark, f"{output}/{t}", s, ["artist_id"] if t == "songs" else [])
+            for t, s in LAKE_SCHEMAS.items()}
 
 
 # Warehouse tables: two staging tables holding the inputs as delivered, and the star.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dimforge.operators.loads import write_parquet, write_partitioned
+from dimforge.operators.loads import read_partitioned, write_parquet, write_partitioned
 from dimforge.plans import activity, arrivals, immigration, listening, music
 from dimforge.session import read_table, run_folder
 from dimforge.sources import labels as label_source
@@ -179,7 +179,7 @@ def immigration_fact(spark: SparkSession, data_dir: str, output: str | None = No
     fact = immigration.immigration_fact(_arrivals(spark, data_dir))
     output = output or run_folder(spark, "immigration_fact")
     write_partitioned(fact, output, ["state_code"])
-    return spark.read.schema(fact.schema).parquet(output).select(*fact.columns)
+    return read_partitioned(spark, output, fact.schema, ["state_code"])
 
 
 def immigration_airline_dim(spark: SparkSession, data_dir: str) -> DataFrame:

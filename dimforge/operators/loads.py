@@ -16,6 +16,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dimforge.operators.relational import first_per_key
 
@@ -30,17 +31,33 @@ def write_parquet(df: DataFrame, path: str) -> str:
     return path
 
 
+# Text standing for null in quoted CSV, so that null and the empty text stay apart.
+CSV_NULL = "\\N"
+
+# Partition values that a reader would take for null, after any number of backslashes.
+_FOLDER_NULL = r"^\\*(__HIVE_DEFAULT_PARTITION__)?$"
+
+
+def _marked(df: DataFrame, pattern: str, changed, among: Sequence[str] | None = None) -> DataFrame:
+    """``df`` with ``changed`` applied to text that matches ``pattern``, in all columns or those in ``among``."""
+    text = [f.name for f in df.schema.fields
+            if f.dataType.simpleString() == "string" and (among is None or f.name in among)]
+    return df.withColumns({c: F.when(F.col(f"`{c}`").rlike(pattern), changed(F.col(f"`{c}`"))).otherwise(F.col(f"`{c}`"))
+                           for c in text})
+
+
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str], replace: str = "all") -> str:
-    """Write a table partitioned by ``by``.
+    """Write a table partitioned by ``by``, to be read with :func:`read_partitioned`.
 
     Rows are rebalanced on the partition columns first so that each partition
     folder gets few files; adaptive execution splits a partition value that
     holds a large share of the rows over several tasks.  ``replace='all'``
     replaces the whole table, ``'partitions'`` only the partitions present in
-    ``df``.
+    ``df``.  A folder name cannot tell the empty text from null, so the empty
+    text is written as one backslash.
     """
     by = _names(by)
-    balanced = df.hint("rebalance", *by)
+    balanced = _marked(df, _FOLDER_NULL, lambda c: F.concat(F.lit("\\"), c), by).hint("rebalance", *by)
     writer = balanced.write.mode("overwrite").partitionBy(*by)
     if replace == "partitions":
         writer = writer.option("partitionOverwriteMode", "dynamic")
@@ -52,15 +69,12 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str], replace: str
     return path
 
 
-# Text standing for null in quoted CSV, so that null and the empty text stay apart.
-CSV_NULL = "\\N"
-
-
-def _marked(df: DataFrame, pattern: str, changed) -> DataFrame:
-    """``df`` with ``changed`` applied to text that matches ``pattern``."""
-    text = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
-    return df.withColumns({c: F.when(F.col(f"`{c}`").rlike(pattern), changed(F.col(f"`{c}`"))).otherwise(F.col(f"`{c}`"))
-                           for c in text})
+def read_partitioned(spark: SparkSession, path: str, schema, by: Sequence[str]) -> DataFrame:
+    """Read a table written by :func:`write_partitioned` back, columns and types as in ``schema``."""
+    written = spark.read.schema(schema).parquet(path)
+    names = schema.fieldNames() if isinstance(schema, T.StructType) else T._parse_datatype_string(schema).fieldNames()
+    return _marked(written.select(*names), r"^\\+(__HIVE_DEFAULT_PARTITION__)?$",
+                   lambda c: F.substring(c, 2, 2**31 - 1), _names(by))
 
 
 def write_csv_quoted(df: DataFrame, path: str) -> str:
