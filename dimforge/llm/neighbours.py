@@ -20,6 +20,7 @@ class Tree:
     """A vantage-point tree: each node splits its vectors by their distance to one of them."""
 
     def __init__(self, vectors: np.ndarray, leaf: int = LEAF):
+        self.vectors = vectors
         norms = np.einsum("ij,ij->i", vectors, vectors)
         self.reach = norms.max(initial=0.0)
         self.points = np.column_stack([vectors, np.sqrt(self.reach - norms)])
@@ -38,6 +39,8 @@ class Tree:
     def search(self, queries: np.ndarray, count: int, factor: float) -> tuple[np.ndarray, np.ndarray]:
         """The ``count`` best rows of each query and their inner products; -1 where there are fewer.
 
+        Rows with equal products come in their own order.
+
         The far side of a node is left out if the triangle inequality, with the gap to it stretched
         by ``factor``, promises nothing nearer than the worst row held.  Factor 1 is exact.
         """
@@ -46,6 +49,9 @@ class Tree:
         self.best = np.full((len(queries), count), -np.inf)
         self.rows = np.full((len(queries), count), -1)
         self.factor = factor
+        # What rounding can add to a distance, and to an inner product.
+        self.blur = 1e-7 * np.sqrt(self.lengths + self.reach)
+        self.slack = 1e-12 * np.sqrt(self.lengths * self.reach)
         if len(self.points):
             self._visit(self.root, np.arange(len(queries)))
         return self.rows, self.best
@@ -57,12 +63,7 @@ class Tree:
         if not len(which):
             return
         if isinstance(node, np.ndarray):
-            products = np.hstack([self.best[which], self.queries[which] @ self.points[node].T])
-            count = self.best.shape[1]
-            top = np.argpartition(-products, count - 1, axis=1)[:, :count]
-            rows = np.hstack([self.rows[which], np.broadcast_to(node, (len(which), len(node)))])
-            self.best[which] = np.take_along_axis(products, top, 1)
-            self.rows[which] = np.take_along_axis(rows, top, 1)
+            self._read_leaf(node, which)
             return
         vantage, border, inner, outer = node
         gap = self._distance(which, self.queries[which] @ self.points[vantage]) - border
@@ -70,10 +71,30 @@ class Tree:
         self._visit(inner, which[inside])
         self._visit(outer, which[~inside])
         worst = self._distance(which, self.best[which].min(1))
-        again = np.abs(gap) * self.factor <= worst + 1e-9
+        again = np.abs(gap) * self.factor <= worst + self.blur[which]
         self._visit(outer, which[inside & again])
         self._visit(inner, which[~inside & again])
 
+    def _read_leaf(self, leaf: np.ndarray, which: np.ndarray) -> None:
+        """Take up rows that are as good as the worst held, ties included."""
+        products = self.queries[which] @ self.points[leaf].T
+        count = self.best.shape[1]
+        bar = self.best[which].min(1)
+        if len(leaf) > count:
+            bar = np.maximum(bar, np.partition(products, len(leaf) - count, axis=1)[:, len(leaf) - count])
+        asked, found = np.nonzero(products >= (bar - self.slack[which])[:, None])
+        rows = leaf[found]
+        # A product of matrices rounds differently from place to place; these are equal for equal vectors.
+        scores = np.concatenate([np.einsum("ij,ij->i", self.queries[which[asked[i:i + 65536]], :-1], self.vectors[rows[i:i + 65536]])
+                                 for i in range(0, max(len(rows), 1), 65536)])
+        asked = np.concatenate([np.repeat(np.arange(len(which)), count), asked])
+        rows = np.concatenate([self.rows[which].ravel(), rows])
+        scores = np.concatenate([self.best[which].ravel(), scores])
+        order = np.lexsort((rows, -scores, asked))
+        begins = np.searchsorted(asked[order], np.arange(len(which)))
+        top = order[begins[:, None] + np.arange(count)]
+        self.best[which], self.rows[which] = scores[top], rows[top]
+
 
 def _vectors(column: pa.ChunkedArray) -> np.ndarray:
     rows = column.combine_chunks()
@@ -81,24 +102,22 @@ def _vectors(column: pa.ChunkedArray) -> np.ndarray:
 
 
 def _search(count: int, factor: float, id_type: pa.DataType):
-    spare = 8  # so that rounding inside the tree cannot cost a row that ties
-
     def run(queries: pa.Table, shard: pa.Table) -> pa.Table:
         found: dict[str, list] = {"query": [], "mark": [], "id": [], "score": []}
         if len(queries) and len(shard):
             asked, ids = queries.column("id").to_numpy(), shard.column("id").to_numpy()
             order = np.argsort(ids, kind="stable")
             ids, vectors = ids[order], _vectors(shard.column("vector"))[order]
-            # Equal vectors are one point of the tree, and come back as their first ids.
-            points, point = np.unique(vectors, axis=0, return_inverse=True)
-            point = point.reshape(-1)
+            # Equal vectors are one point of the tree, and come back as their first ids.  Points are
+            # in the order of those, so that ties between points go to the smaller id too.
+            _, first, point = np.unique(vectors, axis=0, return_index=True, return_inverse=True)
+            points, point = vectors[np.sort(first)], np.argsort(np.argsort(first))[point.reshape(-1)]
             members = np.argsort(point, kind="stable")
             begins = np.searchsorted(point[members], np.arange(len(points) + 1))
             wanted = _vectors(queries.column("vector"))
-            rows, _ = Tree(points).search(wanted, min(count + 1 + spare, len(points)), factor)
+            rows, best = Tree(points).search(wanted, min(count + 1, len(points)), factor)
             for q, near in enumerate(rows):
-                near = near[near >= 0]
-                scores = np.einsum("ij,j->i", points[near], wanted[q])
+                scores, near = best[q][near >= 0], near[near >= 0]
                 each = [members[begins[p]:begins[p + 1]][:count + 1] for p in near]
                 row = np.concatenate(each)
                 score = np.repeat(scores, [len(x) for x in each])

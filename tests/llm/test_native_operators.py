@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from dimforge.llm.components import connected_components
-from dimforge.llm.neighbours import nearest
+from dimforge.llm.neighbours import Tree, nearest
 from dimforge.llm.personal_data import all_spans, find_personal_data, redacted, written_spans
 from dimforge.llm.tool_calls import link_tool_calls
 from dimforge.session import run_folder
@@ -112,6 +112,40 @@ def test_neighbours_equal_brute_force(spark):
     assert nearest(table.limit(0), F.lit(True)).isEmpty()
 
 
+def test_neighbours_of_a_deep_tree_with_many_ties(spark):
+    """More different vectors than several leaves hold; hundreds have the same product with a query."""
+    ids = np.random.default_rng(4).permutation(3000)
+    vectors = np.column_stack([np.arange(3000) % 4 + 1, np.arange(3000) % 61, np.arange(3000)]).astype(float)[ids]
+    vectors[:2] = [[5, 0, 0], [0, 3, 0]]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = nearest(table.repartition(3), F.col("vec_id") < 2, count=30)
+    want = []
+    for q in range(2):
+        scores = vectors @ vectors[q]
+        order = [i for i in np.lexsort((np.arange(3000), -scores)) if i != q][:30]
+        want += [(q, k + 1, int(i), scores[i]) for k, i in enumerate(order)]
+    assert sorted(map(tuple, got.collect())) == want
+
+
+def test_relaxed_search_reads_less_and_finds_most():
+    random = np.random.default_rng(6)
+    vectors = random.normal(size=(40, 8))[random.integers(0, 40, 4000)] + random.normal(size=(4000, 8)) * 0.05
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    exact = np.argsort(-(vectors[:200] @ vectors.T), axis=1)[:, :10]
+    read = []
+
+    class Counted(Tree):
+        def _read_leaf(self, leaf, which):
+            read[-1] += len(leaf) * len(which)
+            super()._read_leaf(leaf, which)
+
+    for factor, recall in ((1.0, 1.0), (1.5, 0.95)):
+        read.append(0)
+        found, _ = Counted(vectors, leaf=64).search(vectors[:200], 10, factor)
+        assert np.mean([len(set(a) & set(b)) / 10 for a, b in zip(found, exact)]) >= recall
+    assert read[1] <= read[0] < 0.5 * 200 * 4000
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i + 1, i) for i in range(20)] + [(100, k) for k in range(101, 110)] + [(200, 200)]
     got = connected_components(spark.createDataFrame(links, "a long, b long"), run_folder(spark, "test"))
