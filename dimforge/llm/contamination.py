@@ -1,9 +1,9 @@
 """Find passages of evaluation items inside training documents, and drop documents that hold them.
 
-Each task builds suffix arrays over the words of its documents, a shard at a time, and
-binary-searches every suffix of every evaluation item in them.  A suffix that occurs is
-followed word by word to its longest verbatim match.  Items reach the tasks in blocks of a
-fixed number of words: one more block is one more pass over the shard, never a larger one.
+A text is hit where a window of an item's words stands in it; windows are looked up by hash.  For
+each hit text, a suffix array over the words that are hit is binary-searched for every suffix of the
+items' hit words, which gives the longest verbatim match and its place.  Items reach the tasks in
+blocks of a fixed number of words: one more block is one more pass over the texts, never a larger one.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimforge.llm.words import ALPHANUMERIC, Words, add_columns, ranges, split_words
+from dimforge.llm.words import ALPHANUMERIC, Words, add_columns, hash_parts, ranges, split_words
 
 #: Item words that one pass searches for, at 8 bytes each.
 BLOCK_WORDS = 2_000_000
@@ -26,28 +26,30 @@ FOUND = ("n_words long, n_hit long, hit_words binary, item_ids array<string>, "
 
 
 @dataclass
-class Suffixes:
-    """Suffixes of evaluation items, in the order of their first four words."""
+class Windows:
+    """Windows of evaluation items, by their number of words."""
 
-    words: np.ndarray    # hashes of all item words
-    begins: np.ndarray   # where each suffix begins in ``words``
-    ends: np.ndarray     # where its item ends
-    needs: np.ndarray    # words that must match
-    items: np.ndarray    # its item's place in ``names``
     names: list[str]
+    words: np.ndarray    # hashes of all item words
+    items: np.ndarray    # each word's item, as its place in ``names``
+    sizes: dict[int, tuple[np.ndarray, np.ndarray]]  # per size: sorted window hashes, and where each window begins
 
 
-def item_suffixes(names: list[str], texts: list[str | None], window: int) -> Suffixes:
-    """Every suffix that starts a window of ``window`` words; a shorter item is one window."""
+def item_windows(names: list[str], texts: list[str | None], window: int) -> Windows:
+    """Every run of ``window`` words; an item of fewer words is one window."""
     words = split_words(pa.array(texts, pa.string()), ALPHANUMERIC)
     counts = words.counts()
-    starts = np.where(counts >= window, counts - window + 1, np.minimum(counts, 1))
-    items = np.repeat(np.arange(len(names)), starts)
-    return Suffixes(words.hashes, ranges(words.offsets[:-1], starts), words.offsets[1:][items],
-                    np.minimum(counts, window)[items], items, names)
+    sizes = {}
+    for size in np.unique(np.minimum(counts, window)[counts > 0]).tolist():
+        some = (counts == size) if size < window else (counts >= window)
+        begins = ranges(words.offsets[:-1][some], counts[some] - size + 1)
+        hashes = hash_parts(words.hashes.copy(), begins, begins + size)
+        order = np.argsort(hashes, kind="stable")
+        sizes[size] = hashes[order], begins[order]
+    return Windows(names, words.hashes, words.text_of_word(), sizes)
 
 
-def _blocks(items: DataFrame, item_id: str, text: str, window: int, most: int) -> Iterator[Suffixes]:
+def _blocks(items: DataFrame, item_id: str, text: str, window: int, most: int) -> Iterator[Windows]:
     names: list[str] = []
     texts: list[str | None] = []
     size = 0
@@ -58,76 +60,110 @@ def _blocks(items: DataFrame, item_id: str, text: str, window: int, most: int) -
         texts.append(row[1])
         size += len(row[1]) // 2 + 1  # a word takes two bytes at least
         if size >= most:
-            yield item_suffixes(names, texts, window)
+            yield item_windows(names, texts, window)
             names, texts, size = [], [], 0
     if names:
-        yield item_suffixes(names, texts, window)
-
-
-def _leading(hashes: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """The first four words of each suffix in one number; 0 stands for words past the text's end."""
-    symbol = np.maximum(hashes >> np.uint64(48), np.uint64(1))
-    key = symbol.copy()
-    for _ in range(3):
-        symbol = np.append(symbol[1:], np.uint64(0))
-        symbol[last] = 0
-        key = (key << np.uint64(16)) | symbol
-    return key
-
-
-def search(shard: Words, tests: Suffixes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Test suffixes that occur in a shard: their number, the word where they occur, and how far they match."""
-    none = np.zeros(0, np.int64)
-    n = len(shard.hashes)
-    if not n or not len(tests.begins):
-        return none, none, none
-    counts = shard.counts()
-    last = shard.offsets[1:][counts > 0] - 1
-    keys = _leading(shard.hashes, last)
-    array = np.argsort(keys)
-    keys = keys[array]
-    ends = np.repeat(shard.offsets[1:], counts)
-
-    low = np.zeros(len(tests.begins), np.uint64)
-    high = low.copy()
-    for k in range(4):
-        at = tests.begins + k
-        known = k < tests.needs
-        symbol = np.maximum(tests.words[np.where(known, at, 0)] >> np.uint64(48), np.uint64(1))
-        low = (low << np.uint64(16)) | np.where(known, symbol, np.uint64(0))
-        high = (high << np.uint64(16)) | np.where(known, symbol, np.uint64(0xFFFF))
-    first = np.searchsorted(keys, low, "left")
-    found = np.searchsorted(keys, high, "right") - first
-
-    suffix = np.repeat(np.arange(len(found)), found)
-    place = array[ranges(first, found)]
-    length = np.zeros(len(suffix), np.int64)
-    going = np.arange(len(suffix))
-    step = 0
-    while len(going):
-        a, b = place[going] + step, tests.begins[suffix[going]] + step
-        inside = (a < ends[place[going]]) & (b < tests.ends[suffix[going]])
-        going, a, b = going[inside], a[inside], b[inside]
-        going = going[shard.hashes[a] == tests.words[b]]
-        step += 1
-        length[going] = step
-    whole = length >= tests.needs[suffix]
-    return suffix[whole], place[whole], length[whole]
-
-
-def _annotate(tests: Suffixes):
+        yield item_windows(names, texts, window)
+
+
+def find_windows(shard: Words, tests: Windows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where windows of the items stand in the texts: first word, number of words, and hash, by first word."""
+    room = np.repeat(shard.offsets[1:], shard.counts()) - np.arange(len(shard.hashes))
+    places, sizes, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    for size, (known, _) in tests.sizes.items():
+        starts = np.flatnonzero(room >= size)
+        if not len(starts):
+            continue
+        own = hash_parts(shard.hashes.copy(), starts, starts + size)
+        found = known[np.minimum(np.searchsorted(known, own), len(known) - 1)] == own
+        places.append(starts[found])
+        sizes.append(np.full(len(places[-1]), size))
+        hashes.append(own[found])
+    place = np.concatenate(places)
+    order = np.argsort(place, kind="stable")
+    return place[order], np.concatenate(sizes)[order], np.concatenate(hashes)[order]
+
+
+def _covered(begins: np.ndarray, sizes: np.ndarray, count: int) -> np.ndarray:
+    """Which of ``count`` words lie inside a window."""
+    edges = np.bincount(begins, minlength=count + 1) - np.bincount(begins + sizes, minlength=count + 1)
+    return np.cumsum(edges)[:count] > 0
+
+
+def _levels(symbols: np.ndarray, longest: int) -> list[np.ndarray]:
+    """Ranks of all suffixes by their first 1, 2, 4, ... symbols, up to ``longest``."""
+    levels, width = [symbols], 1
+    while 2 * width <= longest:
+        rank = levels[-1]
+        ahead = np.zeros(len(rank), np.int64)
+        ahead[:-width] = rank[width:] + 1
+        levels.append(np.unique(rank * (len(rank) + 1) + ahead, return_inverse=True)[1])
+        width *= 2
+    return levels
+
+
+def longest_match(text: np.ndarray, in_text: np.ndarray, items: np.ndarray, in_items: np.ndarray,
+                  item_of_word: np.ndarray) -> tuple[int, int, int]:
+    """The longest run of words that a text shares with an item: its length, its place in both.
+
+    Only the words at ``in_text`` and ``in_items`` (both ascending) are compared.  Of several longest
+    runs the first in the text counts, and of its places in the items the first.
+    """
+    n = len(in_text)
+    places = np.concatenate([in_text, in_items])
+    new = np.append(True, np.diff(places) != 1)
+    new[n] = True
+    new[n + 1:] |= np.diff(item_of_word[in_items]) != 0
+    # A symbol that occurs nowhere else ends each unbroken piece.
+    at = np.arange(len(places)) + np.cumsum(new) - 1
+    symbols = np.arange(at[-1] + 2) + len(places)
+    symbols[at] = np.unique(np.concatenate([text[in_text], items[in_items]]), return_inverse=True)[1]
+    symbols = np.unique(symbols, return_inverse=True)[1]
+    pieces = np.diff(np.append(np.flatnonzero(new), len(places)))
+    levels = _levels(symbols, 2 * int(pieces.max()))
+
+    own, tests = at[:n], at[n:]
+    array = own[np.argsort(levels[-1][own], kind="stable")]
+    spot = np.searchsorted(levels[-1][array], levels[-1][tests])
+    length = np.zeros(len(tests), np.int64)
+    for neighbour in (array[np.maximum(spot - 1, 0)], array[np.minimum(spot, n - 1)]):
+        same = np.zeros(len(tests), np.int64)
+        for k in reversed(range(len(levels))):
+            a, b = neighbour + same, tests + same
+            same += (levels[k][a] == levels[k][b]).astype(np.int64) << k
+        length = np.maximum(length, same)
+    most = int(length.max())
+    # Two overlapping runs of a power of two identify a run of any length.
+    k = most.bit_length() - 1
+    run = lambda x: levels[k][x] * len(symbols) + levels[k][np.minimum(x + most - (1 << k), len(symbols) - 1)]
+    best = np.flatnonzero(length == most)
+    wanted, runs = run(tests[best]), run(own)
+    first = int(np.flatnonzero(np.isin(runs, wanted))[0])
+    return most, int(in_text[first]), int(in_items[best[np.flatnonzero(wanted == runs[first])[0]]])
+
+
+def _met(tests: Windows, sizes: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Item words, ascending, inside the windows that have these sizes and hashes."""
+    covered = []
+    for size in np.unique(sizes).tolist():
+        known, begins = tests.sizes[size]
+        own = np.unique(hashes[sizes == size])
+        low = np.searchsorted(known, own, "left")
+        begins = np.sort(begins[ranges(low, np.searchsorted(known, own, "right") - low)])
+        # Each window adds the words that the one before it has not.
+        fresh = np.minimum(np.diff(begins, prepend=begins[0] - size), size)
+        covered.append(ranges(begins + size - fresh, fresh))
+    return np.unique(np.concatenate(covered))
+
+
+def _annotate(tests: Windows):
     """Per text: word count, a bit for each word inside a match, the items met and the longest match."""
     def compute(texts: pa.Array, masks=None, known=None, longest=None, starts=None, names=None) -> list[pa.Array]:
         shard = split_words(texts, ALPHANUMERIC)
         counts = shard.counts()
-        suffix, place, length = search(shard, tests)
-        edges = np.bincount(place, minlength=len(shard.hashes) + 1).astype(np.int64)
-        edges -= np.bincount(place + length, minlength=len(edges))
-        covered = np.cumsum(edges)[:len(shard.hashes)] > 0
-        text = np.searchsorted(shard.offsets, place, "right") - 1
-        order = np.lexsort((place, -length, text))
-        text, suffix, place, length = text[order], suffix[order], place[order], length[order]
-        bounds = np.searchsorted(text, np.arange(len(texts) + 1))
+        place, sizes, hashes = find_windows(shard, tests)
+        covered = _covered(place, sizes, len(shard.hashes))
+        bounds = np.searchsorted(place, shard.offsets)
 
         hits, out_mask, out_items, out_longest, out_start, out_item = [], [], [], [], [], []
         before = [x.to_pylist() if x is not None else [None] * len(texts)
@@ -137,14 +173,17 @@ def _annotate(tests: Suffixes):
             items = set(items or ())
             most = most or 0
             if b > a:
-                bits = np.packbits(covered[shard.offsets[i]:shard.offsets[i + 1]])
+                own = slice(shard.offsets[i], shard.offsets[i + 1])
+                bits = np.packbits(covered[own])
+                in_items = _met(tests, sizes[a:b], hashes[a:b])
+                items |= {tests.names[k] for k in np.unique(tests.items[in_items])}
+                length, first, word = longest_match(shard.hashes[own], np.flatnonzero(covered[own]),
+                                                    tests.words, in_items, tests.items)
+                if length > most:
+                    most, start, name = length, first, tests.names[tests.items[word]]
                 if mask:
                     bits |= np.frombuffer(mask, np.uint8)
                 mask = bits.tobytes()
-                items |= {tests.names[k] for k in np.unique(tests.items[suffix[a:b]])}
-                if length[a] > most:
-                    most, start = int(length[a]), int(place[a] - shard.offsets[i])
-                    name = tests.names[tests.items[suffix[a]]]
             out_mask.append(mask or b"")
             hits.append(int(np.unpackbits(np.frombuffer(mask, np.uint8)).sum()) if mask else 0)
             out_items.append(sorted(items))
@@ -173,5 +212,5 @@ def find_items(docs: DataFrame, items: DataFrame, *, text: str = "text", item_id
         result = add_columns(result, text, FOUND, _annotate(tests), uses)
         uses = ("hit_words", "item_ids", "longest_words", "longest_start", "longest_item")
     if not uses:
-        result = add_columns(docs, text, FOUND, _annotate(item_suffixes([], [], window)))
+        result = add_columns(docs, text, FOUND, _annotate(item_windows([], [], window)))
     return result

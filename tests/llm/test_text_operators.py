@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
 from collections import defaultdict
 from pathlib import Path
@@ -64,6 +65,37 @@ def test_items_are_found_window_by_window(spark, docs, block_words):
     assert (longest["longest_words"], longest["longest_start"], longest["longest_item"]) == (25, 85, "1")
 
 
+def test_longest_matches_equal_plain_search(spark):
+    """Texts of very few different words, so that windows overlap and repeat."""
+    r = random.Random(5)
+    made = lambda most: " ".join(r.choice("aab") for _ in range(r.randint(0, most)))
+    rows, items = [(i, made(60)) for i in range(60)], [(i, made(25)) for i in range(6)]
+    got = find_items(spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(items, "item_id long, text string"), window=6)
+    found = {x["doc_id"]: x for x in got.collect()}
+    for doc_id, text in rows:
+        own, best, met = text.split(), (0, 0, None), set()
+        for item, parts in ((i, t.split()) for i, t in items):
+            for b in range(len(parts)):
+                for p in range(len(own)):
+                    n = 0
+                    while p + n < len(own) and b + n < len(parts) and own[p + n] == parts[b + n]:
+                        n += 1
+                    if n >= min(6, len(parts)):
+                        met.add(str(item))
+                        best = max(best, (n, -p, -item))
+        row = found[doc_id]
+        assert row["item_ids"] == sorted(met)
+        if met:
+            assert (row["longest_words"], row["longest_start"], row["longest_item"]) == (best[0], -best[1], str(-best[2]))
+
+
+def test_one_word_many_times(spark):
+    """Work must grow with the texts, not with the number of places where each item word fits."""
+    rows = spark.createDataFrame([(1, "same " * 100_000), (2, "other")], SCHEMA)
+    got = find_items(rows, spark.createDataFrame([(1, "same " * 1000)], "item_id long, text string")).orderBy("doc_id").collect()
+    assert [(x["n_hit"], x["longest_words"], x["longest_start"]) for x in got] == [(100_000, 1000, 0), (0, 0, None)]
+
+
 def test_no_items_and_no_documents(spark, docs):
     none = spark.createDataFrame([], "item_id long, text string")
     assert find_items(docs, none).where("n_hit > 0").isEmpty()
