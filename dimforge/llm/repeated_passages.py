@@ -1,9 +1,11 @@
-"""Passages that several documents share, through sparse suffix arrays.
-
-Only suffixes that start at minimisers are kept: the places whose next few words have the smallest
-hash for some way around.  A shared passage has the same minimisers in every document.  Each task
-sorts its suffixes and compares neighbours; starts that no other document has are dropped, and
-around the rest a match is extended to the left and to the right, one word at a time.
+"""Passages that several documents share, found around minimisers.
+
+A minimiser is a place whose next few words have the smallest hash for some way around.  A shared
+run of words has the same minimiser in every document.  Runs meet there by hash: first the
+minimisers that several documents have, then the runs around them.  Runs that overlap are joined to
+passages.  Sorting the suffixes at minimisers and comparing neighbours would be less work, but it
+can lose a passage: a third document that goes on longer to the right comes between two that
+share more on the left.
 """
 
 from __future__ import annotations
@@ -157,6 +159,9 @@ def repeated_passages(docs: DataFrame, folder: str, *, doc_id: str = "doc_id", t
     single = around.select("lead", "runs", "id").mapInArrow(_single_runs, f"lead long, run long, low {id_type}, high {id_type}")
     known = (single.groupBy("lead", "run").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low < high")
                    .groupBy("lead").agg(F.collect_list(F.struct("run", "low", "high")).alias("known")))
+    # As a table of its own this side has a known size.  Spark can then broadcast it if it is small, or split a
+    # minimiser that very many documents have over several tasks.
+    known = written(known, "known")
     found = around.join(known, "lead").mapInArrow(
         _matches(words), f"id {id_type}, version long, start long, end long, other {id_type}").distinct()
 
