@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dimforge.operators.loads import read_partitioned, write_parquet, write_partitioned
-from dimforge.plans import activity, arrivals, immigration, listening, music
+from dimforge.plans import activity, arrivals, climate, immigration, listening, music
 from dimforge.session import read_table, run_folder
 from dimforge.sources import labels as label_source
 
@@ -294,3 +294,8 @@ def port_city_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     ports = label_entries(spark, data_dir).where(f"block = '{label_source.PORT_BLOCK}'")
     return arrivals.port_city_profile(_arrivals(spark, data_dir), ports, read_table(spark, data_dir, "city_demographics"),
                                       read_table(spark, data_dir, "airport_codes"))
+
+
+def airport_climate_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return climate.airport_climate_nearest(read_table(spark, data_dir, "airport_codes"),
+                                           read_table(spark, data_dir, "city_temperatures"))
