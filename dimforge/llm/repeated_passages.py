@@ -159,9 +159,6 @@ def repeated_passages(docs: DataFrame, folder: str, *, doc_id: str = "doc_id", t
     single = around.select("lead", "runs", "id").mapInArrow(_single_runs, f"lead long, run long, low {id_type}, high {id_type}")
     known = (single.groupBy("lead", "run").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low < high")
                    .groupBy("lead").agg(F.collect_list(F.struct("run", "low", "high")).alias("known")))
-    # As a table of its own this side has a known size.  Spark can then broadcast it if it is small, or split a
-    # minimiser that very many documents have over several tasks.
-    known = written(known, "known")
     found = around.join(known, "lead").mapInArrow(
         _matches(words), f"id {id_type}, version long, start long, end long, other {id_type}").distinct()
 
