@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +23,9 @@ from dimforge.llm.words import ALPHANUMERIC, Words, add_columns, hash_parts, spl
 #: Words of a suffix that are compared at first.
 LEAD = 8
 
+#: Entries of one minimiser that a task compares.
+ENTRIES_PER_TASK = 20_000
+
 
 def minimisers(words: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Every run of ``length`` words inside a text: its first word, its minimiser, and that one's lead hash.
@@ -100,30 +104,52 @@ def _single_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _matches(length: int):
-    """The stretches of each entry whose runs other documents have, with one of those documents."""
+    """The stretches of each entry whose runs other documents have, with one of those documents.
+
+    The runs that several documents have come in rows of their own, before the entries of their minimiser.
+    """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, lead, ordered = [], None, True
         for batch in batches:
-            rows, starts, ends, others = [], [], [], []
-            ids = batch.column("id").to_pylist()
-            for i, (start, runs, known) in enumerate(zip(batch.column("start").to_pylist(), batch.column("runs").to_pylist(),
-                                                         batch.column("known"))):
-                found = np.flatnonzero(np.isin(np.frombuffer(runs, np.int64), known.values.field("run").to_numpy()))
-                if not len(found):
-                    continue
-                first = int(np.flatnonzero(known.values.field("run").to_numpy() == np.frombuffer(runs, np.int64)[found[0]])[0])
-                low, high = known.values.field("low")[first].as_py(), known.values.field("high")[first].as_py()
-                for part in np.split(found, np.flatnonzero(np.diff(found) > length) + 1):
-                    rows.append(i)
-                    starts.append(start + int(part[0]))
-                    ends.append(start + int(part[-1]) + length)
-                    others.append(high if low == ids[i] else low)
-            picked = batch.select(["id", "version"]).take(pa.array(rows, pa.int64()))
-            yield pa.RecordBatch.from_arrays(
-                [*picked.columns, pa.array(starts, pa.int64()), pa.array(ends, pa.int64()), pa.array(others, batch.schema.field("id").type)],
-                names=["id", "version", "start", "end", "other"])
+            new = batch.filter(batch.column("runs").is_null()).select(["lead", "run", "low", "high"])
+            if len(new):
+                known, ordered = [*known, new], False
+            entries = batch.filter(batch.column("runs").is_valid())
+            if len(entries):
+                if not ordered:
+                    table = pa.Table.from_batches(known).combine_chunks().sort_by("run")
+                    known, ordered = table.to_batches(), True
+                    runs = table.column("run").to_numpy()
+                if known:
+                    yield _stretches(entries, table, runs, length)
+            # Entries of the last minimiser can go on in the next batch; the others are done.
+            last = batch.column("lead")[-1].as_py() if len(batch) else lead
+            if last != lead:
+                lead = last
+                known = [part for x in known if len(part := x.filter(pc.equal(x.column("lead"), lead)))]
+                ordered = False
     return run
 
 
+def _stretches(entries: pa.RecordBatch, known: pa.Table, known_runs: np.ndarray, length: int) -> pa.RecordBatch:
+    parts = entries.column("runs").to_pylist()
+    runs = np.frombuffer(b"".join(parts), np.int64)
+    sizes = np.array([len(x) // 8 for x in parts])
+    row = np.repeat(np.arange(len(parts)), sizes)
+    place = np.arange(len(runs)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + entries.column("start").to_numpy()[row]
+    match = np.minimum(np.searchsorted(known_runs, runs), len(known_runs) - 1)
+    found = np.flatnonzero(known_runs[match] == runs)
+    row, place, match = row[found], place[found], match[found]
+    new = np.append(True, (row[1:] != row[:-1]) | (np.diff(place) > length))[:len(row)]
+    first = np.flatnonzero(new)
+    last = np.append(first[1:], len(row))[:len(first)] - 1
+    picked = entries.select(["id", "version"]).take(pa.array(row[first]))
+    low, high = (known.column(c).combine_chunks().take(pa.array(match[first])) for c in ("low", "high"))
+    other = pc.if_else(pc.equal(low, picked.column("id")), high, low)
+    return pa.RecordBatch.from_arrays([*picked.columns, pa.array(place[first]), pa.array(place[last] + length), other],
+                                      names=["id", "version", "start", "end", "other"])
+
+
 def repeated_passages(docs: DataFrame, folder: str, *, doc_id: str = "doc_id", text: str = "text",
                       words: int = 50) -> DataFrame:
     """Passages of ``words`` words or more that stand in documents of different ids.
@@ -157,10 +183,16 @@ def repeated_passages(docs: DataFrame, folder: str, *, doc_id: str = "doc_id", t
                     .select("id", "version", "entry.*"))
     around = written(around, "runs")
     single = around.select("lead", "runs", "id").mapInArrow(_single_runs, f"lead long, run long, low {id_type}, high {id_type}")
-    known = (single.groupBy("lead", "run").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low < high")
-                   .groupBy("lead").agg(F.collect_list(F.struct("run", "low", "high")).alias("known")))
-    found = around.join(known, "lead").mapInArrow(
-        _matches(words), f"id {id_type}, version long, start long, end long, other {id_type}").distinct()
+    known = single.groupBy("lead", "run").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low < high")
+    # The entries of a minimiser that very many texts have are dealt to several tasks, each with all its known runs.
+    crowded = (around.groupBy("lead").agg(F.ceil(F.count("*") / ENTRIES_PER_TASK).cast("int").alias("shares"))
+                     .where("shares > 1").select(F.col("lead").alias("crowded"), "shares"))
+    spread = lambda rows: rows.join(F.broadcast(crowded), F.col("lead") == F.col("crowded"), "left").drop("crowded")
+    entries = spread(around).withColumn("share", F.coalesce(F.expr("pmod(xxhash64(id, start), shares)"), F.lit(0)).cast("int"))
+    known = spread(known).withColumn("share", F.explode(F.sequence(F.lit(0), F.coalesce("shares", F.lit(1)) - 1)))
+    met = (entries.drop("shares").unionByName(known.drop("shares"), allowMissingColumns=True)
+                  .repartition("lead", "share").sortWithinPartitions("lead", "share", F.asc_nulls_first("start")))
+    found = met.mapInArrow(_matches(words), f"id {id_type}, version long, start long, end long, other {id_type}").distinct()
 
     by_place = Window.partitionBy("id", "version").orderBy("start", "end")
     reach = F.max("end").over(by_place.rowsBetween(Window.unboundedPreceding, -1))

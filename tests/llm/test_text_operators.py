@@ -11,6 +11,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from dimforge.llm import repeated_passages as repeated
 from dimforge.llm.contamination import find_items
 from dimforge.llm.language import fit, with_language
 from dimforge.llm.licences import find_licences
@@ -149,6 +150,16 @@ def test_repeated_passages_equal_all_windows(spark, docs):
     assert all(r["other"] != r["doc_id"] for r in got)
 
 
+def test_a_passage_that_very_many_texts_have_is_dealt_to_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(repeated, "ENTRIES_PER_TASK", 4)
+    passage = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame([(i, f"{'x ' * i}{passage} end{i}") for i in range(40)], "doc_id int, text string")
+    found = repeated_passages(docs, run_folder(spark, "test")).collect()
+    # Texts that start with x share all but the first of them with the next one.
+    assert bag(r[:3] for r in found) == bag((i, int(i == 39), i + 60) for i in range(40))
+    assert all(r["other"] != r["doc_id"] for r in found)
+
+
 def test_licences_and_phrases(spark):
     mit = LICENCES["mit"].split()
     rows = [(1, "Out under the MIT License, under the mit\nlicense."), (2, "CC BY-NC and the Apache License, Version 2.0"),
