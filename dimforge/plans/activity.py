@@ -8,11 +8,17 @@ so a listener holding a large share of all rows does not overload one task.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimforge.functions import from_epoch_millis, user_id, weekday
+from dimforge.operators.relational import sequence_id
 from dimforge.plans.music import plays
+from dimforge.session import run_folder
 
 # log2 of the number of buckets of the distinct-listener sketch (relative error about 1.04 / 2^(k/2)).
 LISTENER_SKETCH_LG_K = 14
@@ -204,23 +210,68 @@ def listener_review(log: DataFrame) -> DataFrame:
         F.col("best.days").alias("streak_days"), F.col("best.start").alias("streak_start"))
 
 
-#: Songs of a session that one task pairs with all others of it.
+#: Songs of a session that are paired with all others of it at once.
 SESSION_BLOCK = 256
 
+#: Pairs of songs that one task counts.
+PAIRS_PER_TASK = 8_000_000
+
+
+def _top_partners(k: int):
+    """Count the partners of each song over all rows that list some, and keep the ``k`` most frequent; rows come in order of song."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = counts = np.zeros(0, np.int64)
+
+        def top(pairs: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+            order = np.lexsort((pairs, -counts, pairs >> 32))
+            one = pairs[order] >> 32
+            rank = np.arange(len(one)) - np.searchsorted(one, one) + 1
+            order, one, rank = order[rank <= k], one[rank <= k], rank[rank <= k]
+            return pa.RecordBatch.from_arrays([pa.array(one.astype(np.int32)), pa.array(rank.astype(np.int32)),
+                                               pa.array((pairs[order] & 0xFFFFFFFF).astype(np.int32)), pa.array(counts[order])],
+                                              names=["one", "rank", "other", "sessions"])
+
+        for batch in batches:
+            if not len(batch):
+                continue
+            one = batch.column("one").to_numpy().astype(np.int64)
+            one = np.repeat(one, batch.column("others").value_lengths().to_numpy())
+            other = batch.column("others").flatten().to_numpy()
+            new, times = np.unique((one << 32 | other)[one != other], return_counts=True)
+            pairs, place = np.unique(np.append(pairs, new), return_inverse=True)
+            counts = np.bincount(place, np.append(counts, times), len(pairs)).astype(np.int64)
+            # The last song can go on in the next batch.
+            done = np.searchsorted(pairs, one[-1] << 32)
+            yield top(pairs[:done], counts[:done])
+            pairs, counts = pairs[done:], counts[done:]
+        yield top(pairs, counts)
+    return run
+
 
 def songs_played_together(log: DataFrame, k: int = 10) -> DataFrame:
     """For each song, the ``k`` others that share the most listening sessions with it.
 
-    A long session is cut into blocks of songs, each of which meets the whole session in a task of its own.
+    Songs are numbered in order of name and artist, so pairs are pairs of small numbers.  A song moves
+    together with all songs of a session, or with blocks of them if the session is long; pairs
+    come into being only where they are counted.
     """
-    played = plays(log).select(F.col("sessionId").alias("session"), F.struct("song", "artist").alias("one")).where(
-        "one.song is not null and one.artist is not null").distinct()
-    sizes = played.groupBy("session").agg(F.ceil(F.count("*") / SESSION_BLOCK).cast("int").alias("blocks"))
-    sized = played.join(sizes, "session")
-    some = sized.select("session", "one", F.pmod(F.xxhash64("one"), F.col("blocks")).cast("int").alias("block"))
-    every = sized.select("session", F.col("one").alias("other"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-    shared = some.join(every, ["session", "block"]).where("one < other").groupBy("one", "other").agg(F.count("*").alias("sessions"))
-    both = shared.union(shared.select("other", "one", "sessions"))
-    rank = F.row_number().over(Window.partitionBy("one").orderBy(F.desc("sessions"), "other"))
-    return both.withColumn("rank", rank).where(F.col("rank") <= k).select(
-        "one.song", "one.artist", "rank", F.col("other.song").alias("other_song"), F.col("other.artist").alias("other_artist"), "sessions")
+    played = plays(log).select("sessionId", F.struct("song", "artist").alias("one")).where(
+        "one.song is not null and one.artist is not null").select(F.col("sessionId").alias("session"), "one.*").distinct()
+    names = sequence_id(played.select("song", "artist").distinct(), ["song", "artist"], "id")
+    songs = played.join(names, ["song", "artist"]).select("session", F.col("id").cast("int").alias("id"))
+    sizes = songs.groupBy("session").agg(F.ceil(F.count("*") / SESSION_BLOCK).cast("int").alias("blocks"))
+    blocks = (songs.join(sizes, "session").groupBy("session", "blocks", F.pmod(F.hash("id"), "blocks").alias("block"))
+                   .agg(F.collect_list("id").alias("ids")))
+    path = run_folder(log.sparkSession, "sessions")
+    blocks.write.parquet(path)
+    blocks = log.sparkSession.read.parquet(path)
+    short = blocks.where("blocks = 1").select(F.explode("ids").alias("one"), F.col("ids").alias("others"))
+    long = blocks.where("blocks > 1")
+    every = long.select("session", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.col("ids").alias("others"))
+    met = long.select("session", "block", "ids").join(every, ["session", "block"]).select(F.explode("ids").alias("one"), "others")
+    pairs = blocks.groupBy("session").agg(F.sum(F.size("ids")).alias("n")).agg(F.sum(F.col("n") * F.col("n"))).first()[0] or 0
+    top = (short.union(met).repartition(pairs // PAIRS_PER_TASK + 1, "one").sortWithinPartitions("one")
+                .mapInArrow(_top_partners(k), "one int, rank int, other int, sessions long"))
+    others = names.select(F.col("id").alias("other"), F.col("song").alias("other_song"), F.col("artist").alias("other_artist"))
+    return top.join(names.withColumnRenamed("id", "one"), "one").join(others, "other").select(
+        "song", "artist", "rank", "other_song", "other_artist", "sessions")
