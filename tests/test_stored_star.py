@@ -54,6 +54,20 @@ def test_a_stop_after_a_file_leaves_exactly_the_files_before_it(inputs, store):
     assert bag(star["time"]) == bag(music.time_dim(log)) and bag(star["users"]) == bag(music.users_current(log))
 
 
+def test_song_files_are_written_once_for_all_commits(inputs, store, monkeypatch):
+    (log, _), (songs, song_files) = few_files(inputs[0], 1), few_files(inputs[1], 6)
+    writes, write = [], store.write
+    monkeypatch.setattr(store, "write", lambda df, table, *how: writes.append(table) or write(df, table, *how))
+    rows = {}
+    stored_star.load_files(store, log, songs, "first", 2, lambda file: rows.update({file: store.latest()}))
+    assert writes.count("songs") == writes.count("artists") == 1
+    assert [f for f in rows if f in song_files] == song_files[1::2]
+    for file in song_files[1::2]:
+        loaded = songs.where(F.col("source_file") <= file)
+        assert bag(rows[file].read("songs")) == bag(music.first_songs(loaded))
+        assert bag(rows[file].read("artists")) == bag(music.first_artists(loaded))
+
+
 def test_loading_twice_adds_plays_only(spark, odd_dir):
     for row in stored_star.music_row_load_twice(spark, odd_dir).collect():
         times = 2 if row.table_name == "songplays" else 1
