@@ -117,6 +117,16 @@ def test_erasure_takes_whole_sessions_and_nothing_else(spark, store):
     assert files("users").where("first_name = 'Ann'").isEmpty() and files("events").where("firstName = 'Ann'").isEmpty()
 
 
+def test_erasure_does_not_move_tables_to_find_sessions(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        sessions = spark.range(3).selectExpr("cast(id as int) session", "true _session").distinct()
+        rows = stored_star._of_listener(spark.range(9).selectExpr("cast(id as int) sessionId"), 7, sessions)
+        assert "SortMergeJoin" not in rows._jdf.queryExecution().toString() and rows.where("_theirs").count() == 3
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_merging_keeps_every_row_and_runs_once(inputs, store):
     log, files = few_files(inputs[0], 5)
     stored_star.append_log_files(store, log, inputs[1], files)
