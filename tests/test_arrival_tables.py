@@ -122,3 +122,15 @@ def test_clustered_tables_join_without_a_shuffle(spark):
     both = spark.table("clustered_a").hint("merge").join(spark.table("clustered_b"), "k")
     assert "Exchange" not in both._jdf.queryExecution().executedPlan().toString()
     assert rows_of(spark.table("clustered_a")) == rows_of(df)
+
+
+def test_many_small_folders_are_written_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(loads, "FOLDERS_PER_TASK", 3)
+    path = run_folder(spark, "test")
+    df = spark.range(24).selectExpr("id", "cast(id % 4 as int) year", "concat('a', id % 12) artist")
+    for _ in range(2):
+        loads.write_partitioned(df, path, ["year", "artist"], folders=12)
+    written = loads.read_partitioned(spark, path, df.schema, ["artist"])
+    assert sorted(map(tuple, written.collect())) == sorted(map(tuple, df.collect()))
+    tasks = {f.rsplit("part-", 1)[1][:5] for f in written.inputFiles()}
+    assert len(tasks) > 1 and len(written.inputFiles()) == 12
