@@ -68,6 +68,15 @@ def test_song_files_are_written_once_for_all_commits(inputs, store, monkeypatch)
         assert bag(rows[file].read("artists")) == bag(music.first_artists(loaded))
 
 
+def test_song_files_do_not_find_their_commit_through_the_driver(spark, inputs):
+    commits = inputs[1].select("source_file", F.lit(0).alias("commit")).distinct()
+    found = stored_star.in_commits(inputs[1], commits)
+    lookup = music.song_lookup(music.first_songs(inputs[1]), music.first_artists(inputs[1]))
+    for rows in (found.select("source_file", "commit"), lookup):
+        assert "BroadcastHashJoin" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert found.count() == inputs[1].count()
+
+
 def test_loading_twice_adds_plays_only(spark, odd_dir):
     for row in stored_star.music_row_load_twice(spark, odd_dir).collect():
         times = 2 if row.table_name == "songplays" else 1
