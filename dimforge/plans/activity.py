@@ -24,9 +24,16 @@ from dimforge.session import run_folder
 LISTENER_SKETCH_LG_K = 14
 
 
-def distinct_events(log: DataFrame) -> DataFrame:
-    """The log with identical repeated rows counted once."""
-    return log.distinct()
+def distinct_events(log: DataFrame, *needed: str) -> DataFrame:
+    """The ``needed`` columns of the log, with identical repeated rows counted once.
+
+    All other columns only matter for telling rows apart.  Two hashes of 64 bits stand for them, so that their
+    text is neither moved nor kept in memory.
+    """
+    rest = [c for c in log.columns if c not in needed]
+    # Hashes pass over nulls, so it is hashed as well which values are missing.
+    digest = lambda names: F.xxhash64(*names, *[F.isnull(c) for c in names])
+    return log.select(*needed, digest(rest).alias("_one"), digest(rest[::-1]).alias("_two")).distinct().select(*needed)
 
 
 def _known(c: str = "userId"):
@@ -39,7 +46,7 @@ def top_songs_by_plays(log: DataFrame, k: int = 10) -> DataFrame:
     Ranked by plays descending, then song and artist ascending; the top-k runs
     as a distributed ``takeOrdered`` so only ``k`` rows per partition move.
     """
-    counted = (plays(distinct_events(log))
+    counted = (distinct_events(plays(log), "song", "artist", "userId")
                .groupBy("song", "artist")
                .agg(F.count(F.lit(1)).alias("plays"), F.count_distinct(_known()).alias("listeners")))
     order = [F.col("plays").desc(), F.col("song").asc(), F.col("artist").asc()]
@@ -50,7 +57,7 @@ def top_songs_by_plays(log: DataFrame, k: int = 10) -> DataFrame:
 
 def plays_by_hour_weekday(log: DataFrame) -> DataFrame:
     """Plays, distinct listeners and paid plays per weekday (Monday = 0) and UTC hour."""
-    p = plays(distinct_events(log)).withColumn("t", from_epoch_millis("ts"))
+    p = distinct_events(plays(log), "ts", "userId", "level").withColumn("t", from_epoch_millis("ts"))
     return (p.groupBy(weekday(F.col("t")).alias("weekday"), F.hour("t").alias("hour"))
              .agg(F.count(F.lit(1)).alias("plays"),
                   F.count_distinct(_known()).alias("listeners"),
@@ -61,14 +68,14 @@ def plays_by_hour_weekday(log: DataFrame) -> DataFrame:
 
 def daily_active_listeners(log: DataFrame) -> DataFrame:
     """Per UTC day and level: users with at least one play, and the plays."""
-    p = plays(distinct_events(log)).where(F.col("userId") != F.lit(""))
+    p = plays(log.distinct()).where(F.col("userId") != F.lit(""))
     return (p.groupBy(F.to_date(from_epoch_millis("ts")).alias("day"), "level")
              .agg(F.count_distinct("userId").alias("listeners"), F.count(F.lit(1)).alias("plays")))
 
 
 def session_summary(log: DataFrame) -> DataFrame:
     """One row per session: user, first and last event, events, plays, distinct songs, paid."""
-    e = distinct_events(log)
+    e = log.distinct()
     is_play = F.col("page") == F.lit("NextSong")
     return (e.groupBy(F.col("sessionId").alias("session_id"))
              .agg(F.max(user_id(_known())).alias("user_id"),
@@ -136,7 +143,7 @@ def user_level_history(log: DataFrame) -> DataFrame:
     Runs are found within each day first, so a listener with a large share of all plays is spread over
     many tasks; only the runs of the days meet per listener.
     """
-    rows = plays(distinct_events(log)).withColumn("user_id", user_id("userId")).where("user_id is not null")
+    rows = plays(log.distinct()).withColumn("user_id", user_id("userId")).where("user_id is not null")
     rows = rows.select("user_id", "level", F.struct("ts", "sessionId", "itemInSession", "level").alias("start"),
                        F.expr("ts div 86400000").alias("day"), F.lit(1).cast("long").alias("plays"))
     spells = _spells(_spells(rows, "user_id", "day").drop("spell"), "user_id")
@@ -148,7 +155,7 @@ def user_level_history(log: DataFrame) -> DataFrame:
 
 def unmatched_songs_report(log: DataFrame, songs: DataFrame) -> DataFrame:
     """Songs with plays that find no record by title, artist and length, and the nearest thing to a match."""
-    counted = plays(distinct_events(log)).groupBy("song", "artist", "length").agg(F.count("*").alias("plays"))
+    counted = distinct_events(plays(log), "song", "artist", "length").groupBy("song", "artist", "length").agg(F.count("*").alias("plays"))
     plain = lambda c: F.lower(F.trim(c))
 
     def known(rows: DataFrame, mark: str, **keys) -> DataFrame:
@@ -189,7 +196,7 @@ def listener_review(log: DataFrame) -> DataFrame:
     Ties go to the smallest text, and to the earliest run.  Seconds are summed as decimals, so that the order
     in which rows are read does not show.
     """
-    events = plays(distinct_events(log)).withColumn("user_id", user_id("userId")).where("user_id is not null")
+    events = distinct_events(plays(log), "userId", "song", "artist", "length", "ts").withColumn("user_id", user_id("userId")).where("user_id is not null")
     # Counted per song first: everything else follows from far fewer rows.
     songs = events.groupBy("user_id", "song", "artist", F.to_date(from_epoch_millis("ts")).alias("day")).agg(
         F.count("*").alias("plays"), F.sum(F.col("length").cast("decimal(28,9)")).alias("seconds"))
