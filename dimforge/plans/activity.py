@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from dimforge.functions import from_epoch_millis, user_id, weekday
 from dimforge.operators.relational import sequence_id
-from dimforge.plans.music import plays
+from dimforge.plans.music import EVENT_ORDER, plays
 from dimforge.session import run_folder
 
 # log2 of the number of buckets of the distinct-listener sketch (relative error about 1.04 / 2^(k/2)).
@@ -143,7 +143,7 @@ def user_level_history(log: DataFrame) -> DataFrame:
     Runs are found within each day first, so a listener with a large share of all plays is spread over
     many tasks; only the runs of the days meet per listener.
     """
-    rows = plays(log.distinct()).withColumn("user_id", user_id("userId")).where("user_id is not null")
+    rows = distinct_events(plays(log), "userId", "level", *EVENT_ORDER).withColumn("user_id", user_id("userId")).where("user_id is not null")
     rows = rows.select("user_id", "level", F.struct("ts", "sessionId", "itemInSession", "level").alias("start"),
                        F.expr("ts div 86400000").alias("day"), F.lit(1).cast("long").alias("plays"))
     spells = _spells(_spells(rows, "user_id", "day").drop("spell"), "user_id")
