@@ -75,7 +75,7 @@ def daily_active_listeners(log: DataFrame) -> DataFrame:
 
 def session_summary(log: DataFrame) -> DataFrame:
     """One row per session: user, first and last event, events, plays, distinct songs, paid."""
-    e = log.distinct()
+    e = distinct_events(log, "sessionId", "userId", "ts", "page", "song", "artist", "level")
     is_play = F.col("page") == F.lit("NextSong")
     return (e.groupBy(F.col("sessionId").alias("session_id"))
              .agg(F.max(user_id(_known())).alias("user_id"),
