@@ -68,7 +68,7 @@ def plays_by_hour_weekday(log: DataFrame) -> DataFrame:
 
 def daily_active_listeners(log: DataFrame) -> DataFrame:
     """Per UTC day and level: users with at least one play, and the plays."""
-    p = plays(log.distinct()).where(F.col("userId") != F.lit(""))
+    p = distinct_events(plays(log), "ts", "userId", "level").where(F.col("userId") != F.lit(""))
     return (p.groupBy(F.to_date(from_epoch_millis("ts")).alias("day"), "level")
              .agg(F.count_distinct("userId").alias("listeners"), F.count(F.lit(1)).alias("plays")))
 
