@@ -216,20 +216,22 @@ def song_lookup(songs_table: DataFrame, artists_table: DataFrame) -> DataFrame:
 
 
 def songplays_lookup_rows(play_rows: DataFrame, songs_table: DataFrame, artists_table: DataFrame) -> DataFrame:
-    """Plays with ids looked up in the song and artist tables, not yet numbered."""
+    """Plays with ids looked up in the song and artist tables, not yet numbered.
+
+    Columns that follow from others are left to :func:`number_plays`: these rows are moved and stored to be numbered.
+    """
     lookup = song_lookup(songs_table, artists_table)
     joined = join_left_multi(play_rows, lookup, [("song", "title"), ("length", "duration"), ("artist", "name")])
     return joined.select(
-        "ts", "sessionId", "itemInSession",
-        from_epoch_millis("ts").alias("start_time"), user_id("userId").alias("user_id"), "level",
-        "song_id", "artist_id", F.col("sessionId").alias("session_id"), "location",
-        F.col("userAgent").alias("user_agent"))
+        "ts", "sessionId", "itemInSession", user_id("userId").alias("user_id"), "level",
+        "song_id", "artist_id", "location", F.col("userAgent").alias("user_agent"))
 
 
 def number_plays(rows: DataFrame, start: int = 1) -> DataFrame:
     """Number looked-up plays from ``start`` in event order."""
     numbered = sequence_id(rows, EVENT_ORDER, "songplay_id", start=start)
-    return numbered.select(*FACT_COLUMNS)
+    made = {"start_time": from_epoch_millis("ts"), "session_id": F.col("sessionId")}
+    return numbered.withColumns(made).select(*FACT_COLUMNS)
 
 
 def songplays_lookup(log: DataFrame, songs: DataFrame) -> DataFrame:

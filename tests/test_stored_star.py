@@ -136,6 +136,12 @@ def test_erasure_does_not_move_tables_to_find_sessions(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_plays_are_numbered_without_columns_that_follow_from_others(inputs):
+    rows = music.songplays_lookup_rows(music.plays(inputs[0]), music.first_songs(inputs[1]), music.first_artists(inputs[1]))
+    assert not {"start_time", "session_id"} & set(rows.columns)
+    assert music.number_plays(rows).columns == music.FACT_COLUMNS
+
+
 def test_merging_keeps_every_row_and_runs_once(inputs, store):
     log, files = few_files(inputs[0], 5)
     stored_star.append_log_files(store, log, inputs[1], files)
