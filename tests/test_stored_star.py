@@ -158,6 +158,15 @@ def test_merging_keeps_every_row_and_runs_once(inputs, store):
     assert max(r.files_after for r in small) > 1
 
 
+def test_songs_are_looked_up_once_for_all_log_files(inputs, store, monkeypatch):
+    log, files = few_files(inputs[0], 3)
+    lookups, keyed = [], music.songplays_keyed
+    monkeypatch.setattr(music, "songplays_keyed", lambda *args: lookups.append(1) or keyed(*args))
+    release = stored_star.append_log_files(store, log, inputs[1], files)
+    assert len(lookups) == 1 and release.number == 3
+    assert bag(release.read("songplays")) == bag(keyed(log, inputs[1]))
+
+
 def test_a_month_delivered_again_replaces_that_month_only(spark, odd_dir, store):
     arrivals = read_table(spark, odd_dir, "arrivals").fillna("x", ["occup", "matflag", "dtadfile", "i94addr", "entdepa", "entdepd"])
     months = sorted(r[0] for r in arrivals.select("source_file").distinct().collect())[-3:]
