@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 
+from dimforge.plans import climate
 from dimforge.plans.climate import nearest_place
 
 
@@ -30,3 +31,16 @@ def test_nearest_place_equals_all_pairs(spark):
 def test_no_places(spark):
     none = spark.createDataFrame([], "city string, latitude double, longitude double")
     assert nearest_place(spark.createDataFrame([(1.0, 2.0)], "latitude double, longitude double"), none).isEmpty()
+
+
+def test_far_points_are_compared_with_few_places(spark, monkeypatch):
+    r = random.Random(9)
+    places = [(f"p{i}", r.uniform(30, 45), r.uniform(-110, -80)) for i in range(2_000)]
+    points = [(r.uniform(-40, 0), r.uniform(60, 120)) for _ in range(40)]
+    nearest, pairs = climate._nearest, []
+    monkeypatch.setattr(climate, "_nearest", lambda df: pairs.append(df.count()) or nearest(df))
+    found = nearest_place(spark.createDataFrame(points, "latitude double, longitude double"),
+                          spark.createDataFrame(places, "city string, latitude double, longitude double"))
+    got = {(x["latitude"], x["longitude"]): x["nearest"]["city"] for x in found.collect()}
+    assert got == {p: min((plain_distance(p, c[1:]), c[0]) for c in places)[1] for p in points}
+    assert sum(pairs) < len(points) * len(places) / 10
