@@ -184,3 +184,9 @@ def test_a_month_delivered_again_replaces_that_month_only(spark, odd_dir, store)
     assert fact.select("immigration_id").distinct().count() == fact.count()
     for table in arrivals_jobs.MONTHLY_TABLES:
         assert arrivals_jobs.monthly_table(store.latest(), table).where(F.col("source_file") == months[2]).isEmpty()
+
+
+def test_months_share_one_song_lookup(spark, odd_dir, monkeypatch):
+    made, lookup = [], music.song_lookup
+    monkeypatch.setattr(music, "song_lookup", lambda *tables: made.append(tables) or lookup(*tables))
+    assert len(stored_star.play_backfill_parallel(spark, odd_dir).select("songplay_id").head(1)) == 1 and len(made) == 1
